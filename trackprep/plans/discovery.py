@@ -107,3 +107,25 @@ def greedy_two_key_dedupe(
     video ID or a title key; rejected rows reserve nothing."""
     rows = curate.drop_copies(_listings(spark, tables_dir))
     return curate.greedy_two_key(_supplement_candidates(rows, words))
+
+
+def curation_funnel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many items survive each curation stage, from kept links to exported catalogue rows."""
+    from trackprep.plans import catalog
+
+    out_dir = out_dir or run_dir(spark, "curation_funnel")
+    audio = media.files_with_suffix(spark, tables_dir, media.AUDIO, with_content=False)
+    stages = [
+        ("links_kept", build_link_list(spark, tables_dir, out_dir=f"{out_dir}/links")),
+        ("known_ids", known_ids(spark, tables_dir)),
+        ("known_keys", known_keys(spark, tables_dir)),
+        ("links_added", supplement_link_list(spark, tables_dir, out_dir=f"{out_dir}/supplement")),
+        ("audio_scanned", audio),
+        ("audio_kept", media.select_music_audio(spark, tables_dir, out_dir=f"{out_dir}/audio")),
+        ("rows_exported", catalog.build_song_catalog(spark, tables_dir, write=False)),
+    ]
+    counts = [df.agg(F.lit(name).alias("stage"), F.count("*").alias("n")) for name, df in stages]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

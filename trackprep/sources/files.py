@@ -53,5 +53,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema; quoted values may
     span lines."""
     opts = csv_options()
-    opts.update({"multiLine": "true", "emptyValue": "", "mode": "FAILFAST"})
+    # Unquoted empty fields (how nulls are written) read back as null on their own; a null
+    # marker that never occurs keeps quoted empty strings as empty text.
+    opts.update({"multiLine": "true", "nullValue": "\u0001", "mode": "FAILFAST"})
     return spark.read.schema(schema).options(**opts).csv(path)
