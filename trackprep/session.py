@@ -50,3 +50,36 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return a reader over the written table."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, as ``--py-files`` would.
+
+    Stages that run Python code per Arrow batch (page parsing, callbacks) call this first.  The
+    archive is built once per application under the shared checkpoint folder.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        local_root = tempfile.mkdtemp(prefix="trackprep-pkg-")
+    os.makedirs(local_root, exist_ok=True)
+    archive = os.path.join(local_root, f"trackprep-{app}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
