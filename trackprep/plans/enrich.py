@@ -12,7 +12,7 @@ from trackprep.operators.curate import first_per
 from trackprep.operators.ranking import with_row_number
 from trackprep.plans import replies as RP
 from trackprep.plans.catalog import build_song_catalog
-from trackprep.session import materialise, run_dir
+from trackprep.session import cut_lineage, is_complete_table, materialise, run_dir
 from trackprep.sources.tables import SCHEMAS, read_table
 
 WORK_COLUMNS = [c.strip().split(" ")[0] for c in SCHEMAS["title_snapshot"].split(",")]
@@ -68,12 +68,9 @@ def clean_titles_from_replies(spark: SparkSession, tables_dir: str, out_dir: str
 
 def append_titles(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Append title rows whose ID the table does not hold yet."""
-    try:
+    if is_complete_table(spark, table):
         held = spark.read.parquet(table).select("Video_ID")
-        rows = rows.join(held, "Video_ID", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+        rows = cut_lineage(rows.join(held, "Video_ID", "left_anti"))
     rows.write.mode("append").parquet(table)
 
 
