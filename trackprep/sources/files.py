@@ -55,5 +55,5 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     opts = csv_options()
     # Unquoted empty fields (how nulls are written) read back as null on their own; a null
     # marker that never occurs keeps quoted empty strings as empty text.
-    opts.update({"multiLine": "true", "nullValue": "\u0001", "mode": "FAILFAST"})
+    opts.update({"multiLine": "true", "nullValue": "\u0001", "emptyValue": "", "mode": "FAILFAST"})
     return spark.read.schema(schema).options(**opts).csv(path)
