@@ -130,8 +130,10 @@ def near_duplicate_lyrics(
     With 10 bands of 4 rows a pair at 0.8 becomes a candidate with probability above 0.99.
     """
     work = _snapshot(spark, tables_dir).filter(F.length("lyric") > presets.GOOD_LYRIC_CHARS)
-    words = work.select("video_id", words_of(F.col("lyric")).alias("w"))
-    docs = words.select("video_id", shingles("w").alias("sh")).filter(F.size("sh") > 0).distinct()
+    # Filter on the word count, not on the shingle array: a predicate on the array would be
+    # pushed below the projection with the word list inlined into the shingle lambda.
+    words = work.select("video_id", words_of(F.col("lyric")).alias("w")).filter(F.size("w") >= 3)
+    docs = words.select("video_id", shingles("w").alias("sh")).distinct()
     docs = cut_lineage(docs.withColumn("set_id", F.xxhash64("sh")))
     sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
     signed = sets.select("set_id", minhash_signature("sh", bands * rows).alias("sig"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -41,9 +42,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and continue from the saved copy."""
+    """Materialise ``df`` to the reliable checkpoint folder and continue from the saved copy.
+
+    Partitioning and row order survive, and a lost executor never forces a recomputation of
+    the plan before the cut.  The rows are held in the block store while the checkpoint is
+    written, so the plan runs once rather than once for the count and again for the write.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def materialise(df: DataFrame, path: str) -> DataFrame:
