@@ -48,3 +48,25 @@ def test_manifest_line_breaks(spark, tmp_path):
     (folder / "part-2").write_bytes(b"\nd")
     got = [(r.line_no, r.line) for r in read_manifest(spark, str(folder), "links").orderBy("line_no").collect()]
     assert got == [(0, "a"), (1, "b"), (2, "c"), (3, ""), (4, "d")]
+
+
+def test_jobs_read_the_partitioned_ingest_and_prune_audio(spark, data_root, tmp_path):
+    import shutil
+
+    from trackprep.plans import catalog, media
+
+    source = os.path.join(data_root, "sf0.001")
+    rows = read_table(spark, source, "media_files").collect()
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    for r in rows:
+        (folder / r.file_name).write_bytes(bytes(r.content))
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    shutil.copy(os.path.join(source, "manifest_lines.parquet"), tables / "manifest_lines.parquet")
+    ingest_download_folder(spark, str(folder), str(tables / "media_files.parquet"))
+    got = catalog.build_song_catalog(spark, str(tables), write=False).collect()
+    expected = catalog.build_song_catalog(spark, source, write=False).collect()
+    assert got == expected
+    plan = media.parse_media_metadata(spark, str(tables))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(kind" in plan and "(kind#" in plan and "= metadata)" in plan

@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackprep.session import materialise
 from trackprep.sources.folder import read_folder
 
 
+def file_kind(name: str = "file_name"):
+    """``audio``, ``metadata``, ``subtitles`` or ``other`` from the file name's suffix."""
+    n = F.col(name)
+    return (
+        F.when(n.endswith(".mp3"), "audio")
+        .when(n.endswith(".info.json"), "metadata")
+        .when(n.endswith(".vtt"), "subtitles")
+        .otherwise("other")
+    )
+
+
 def ingest_download_folder(spark: SparkSession, folder: str, table: str, suffixes=()) -> DataFrame:
     """Write every file of the download folder (names with a leading ``_`` and empty files
-    included) to the ``media_files`` table at ``table`` and return it."""
-    return materialise(read_folder(spark, folder, suffixes), table)
+    included) to the ``media_files`` table at ``table`` and return it.
+
+    The table is partitioned by file ``kind``, so jobs that need only metadata or subtitles
+    never read audio bytes: their kind filter prunes the other partitions.
+    """
+    files = read_folder(spark, folder, suffixes).withColumn("kind", file_kind())
+    files.write.mode("overwrite").partitionBy("kind").parquet(table)
+    return spark.read.parquet(table).select("file_name", "size_bytes", "modified_at", "content")
 
 
 def read_manifest(spark: SparkSession, folder: str, manifest: str) -> DataFrame:

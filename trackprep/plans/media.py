@@ -16,21 +16,30 @@ from trackprep.functions.text import contains_any, is_blank, video_id_from_file,
 from trackprep.operators.audio import top_language
 from trackprep.session import materialise, run_dir
 from trackprep.sources.files import write_manifest
-from trackprep.sources.tables import read_table
+from trackprep.sources.tables import SCHEMAS, read_table, table_path
 
 AUDIO = ".mp3"
 METADATA = ".info.json"
 SUBTITLES = ".vi.vtt"
+MEDIA_COLUMNS = [tuple(c.strip().split(" ", 1)) for c in SCHEMAS["media_files"].split(",")]
 
 
-def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "media_files")
+KINDS = {AUDIO: "audio", METADATA: "metadata", SUBTITLES: "subtitles"}
+
+
+def _files(spark: SparkSession, tables_dir: str, suffix: str | None = None) -> DataFrame:
+    """The download-folder table.  When it is partitioned by file ``kind`` (as the folder
+    ingest writes it), a suffix also selects its partition, so other kinds are never read."""
+    files = spark.read.parquet(table_path(tables_dir, "media_files"))
+    if suffix is not None and "kind" in files.columns and suffix in KINDS:
+        files = files.filter(F.col("kind") == KINDS[suffix])
+    return files.select(*[F.col(c).cast(t) for c, t in MEDIA_COLUMNS])
 
 
 def files_with_suffix(spark: SparkSession, tables_dir: str, suffix: str, with_content: bool = True) -> DataFrame:
     """``video_id`` (the name without ``suffix``) of every file named ``<ID><suffix>``."""
     cols = ["file_name", "content"] if with_content else ["file_name"]
-    df = _files(spark, tables_dir).select(*cols).filter(M.name_with_suffix("file_name", suffix))
+    df = _files(spark, tables_dir, suffix).select(*cols).filter(M.name_with_suffix("file_name", suffix))
     return df.withColumn("video_id", M.strip_suffix("file_name", suffix))
 
 
@@ -134,7 +143,7 @@ def select_music_audio(
     """Downloaded audio whose metadata title is clean and whose top spoken language is
     ``language``.  Writes the accepted manifest and the accepted audio bytes."""
     out_dir = out_dir or run_dir(spark, "select_music_audio")
-    audio = _files(spark, tables_dir).select("file_name").filter(M.name_with_suffix("file_name", AUDIO))
+    audio = _files(spark, tables_dir, AUDIO).select("file_name").filter(M.name_with_suffix("file_name", AUDIO))
     audio = audio.withColumn("video_id", F.replace("file_name", F.lit(AUDIO), F.lit("")))
     langs = top_language(read_table(spark, tables_dir, "lang_scores")).filter(F.col("top_lang") == language)
     kept = audio.join(music_metadata(spark, tables_dir, words), "video_id", "left_semi").join(
@@ -147,7 +156,7 @@ def select_music_audio(
 
 
 def export_audio(spark: SparkSession, tables_dir: str, accepted: DataFrame) -> DataFrame:
-    files = _files(spark, tables_dir).select("file_name", "content")
+    files = _files(spark, tables_dir, AUDIO).select("file_name", "content")
     return accepted.join(files, "file_name").select("video_id", "file_name", "content")
 
 
