@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from trackprep.plans import discovery
 from trackprep.plans.ingest import ingest_download_folder, read_manifest
 from trackprep.sources.tables import read_table

@@ -3,7 +3,7 @@ filters reach the Parquet scan."""
 
 import pytest
 
-from trackprep.plans import affect, catalog, discovery, enrich, listings, media, tracks
+from trackprep.plans import affect, catalog, enrich, listings, media, tracks
 
 
 def plan_text(df):

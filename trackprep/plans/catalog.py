@@ -106,7 +106,8 @@ def grade_catalog_lyrics(spark: SparkSession, tables_dir: str, out_dir: str | No
     quality counts."""
     out_dir = out_dir or run_dir(spark, "grade_catalog_lyrics")
     graded = materialise(grade_lyrics(build_song_catalog(spark, tables_dir, write=False)), f"{out_dir}/graded")
-    write_csv(refetch_rows(graded), f"{out_dir}/refetch_csv", order=("rank",))
+    refetch = refetch_rows(graded).orderBy("rank").select("Video_ID", "Title", "Uploader")
+    write_csv(refetch, f"{out_dir}/refetch_csv")
     quality_counts(graded).write.mode("overwrite").parquet(f"{out_dir}/quality")
     return graded.select("rank", "Video_ID", "Word_Count", "Is_Noisy_Lyric")
 

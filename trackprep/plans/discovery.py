@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackprep.functions import presets
-from trackprep.functions.text import title_key_ascii, title_key_vi, video_id_from_url, watch_url, is_blank
+from trackprep.functions.text import title_key_ascii, title_key_vi, video_id_from_url, watch_url
 from trackprep.operators import curate
 from trackprep.plans import media
 from trackprep.session import materialise, run_dir

@@ -150,7 +150,8 @@ def select_music_audio(
         langs.select("video_id"), "video_id", "left_semi"
     )
     kept = materialise(kept.select("video_id", "file_name"), f"{out_dir}/accepted_table")
-    write_manifest(kept, "file_name", f"{out_dir}/accepted", order=("file_name",))
+    lines = kept.select("file_name", F.concat("video_id", F.lit(AUDIO)).alias("line"))
+    write_manifest(lines, "line", f"{out_dir}/accepted", order=("file_name",))
     export_audio(spark, tables_dir, kept).write.mode("overwrite").parquet(f"{out_dir}/audio")
     return kept
 
