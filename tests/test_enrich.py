@@ -94,3 +94,22 @@ def test_request_batches(spark, tmp_path):
     ids = [i for r in rows for i in r.request_key.split(",")]
     assert sorted(ids) == sorted(f"t{i}" for i in range(12))
     assert sorted(r.n_ids for r in rows) == [2, 5, 5]
+
+
+def test_first_only_fills_one_row_per_track(spark, tmp_path):
+    work = [work_row("a", "t1"), work_row("b", "t1")]
+    replies = [feature_reply(["t1"], [{"id": "t1", "valence": 0.3, "energy": 0.4}], T0)]
+    d = write_tables(spark, str(tmp_path / "t"), {"title_snapshot": work, "api_replies": replies})
+    from trackprep.sources.tables import read_table
+
+    rows = E.attach_features(read_table(spark, d, "title_snapshot"), read_table(spark, d, "api_replies"), first_only=True)
+    assert {r.video_id: r.valence for r in rows.collect()} == {"a": 0.3, "b": None}
+
+
+def test_retry_failed_titles(spark):
+    saved = spark.createDataFrame([work_row("a", clean=""), work_row("b", clean="Done")], SCHEMA)
+    titles = spark.createDataFrame([("a", "R", "Fixed", "U"), ("b", "R", "Other", "U")],
+                                   "Video_ID STRING, Raw_Title STRING, Clean_Title STRING, Uploader STRING")
+    kept = {r.video_id: r.clean_title for r in E.merge_new_titles(saved, titles).collect()}
+    retried = {r.video_id: r.clean_title for r in E.merge_new_titles(saved, titles, retry_failed=True).collect()}
+    assert kept == {"a": "", "b": "Done"} and retried == {"a": "Fixed", "b": "Done"}

@@ -40,10 +40,15 @@ def features_pending() -> Column:
     return F.col("track_id").isNotNull() & (F.col("track_id") != "") & F.col("valence").isNull()
 
 
-def clean_titles(catalog: DataFrame, saved: DataFrame, replies: DataFrame) -> DataFrame:
+def clean_titles(catalog: DataFrame, saved: DataFrame, replies: DataFrame, retry_failed: bool = False) -> DataFrame:
     """Cleaned titles for catalogue songs without a saved row: first catalogue row per ID, the
-    latest usable model reply tidied into a title, ``""`` when there is none."""
-    pending = catalog.join(saved.select(F.col("video_id").alias("Video_ID")).distinct(), "Video_ID", "left_anti")
+    latest usable model reply tidied into a title, ``""`` when there is none.
+
+    A failed clean-up is saved as ``""`` and counts as done; with ``retry_failed`` an ID whose
+    saved rows all have an empty title is cleaned again.
+    """
+    done = saved.filter(F.col("clean_title") != "") if retry_failed else saved
+    pending = catalog.join(done.select(F.col("video_id").alias("Video_ID")).distinct(), "Video_ID", "left_anti")
     pending = first_per(pending.select("rank", "Video_ID", "Title", "Uploader"), "Video_ID", order=("rank",))
     texts = RP.latest_title_replies(replies).withColumnRenamed("video_id", "Video_ID")
     rows = pending.join(texts, "Video_ID", "left")
@@ -55,12 +60,14 @@ def clean_titles(catalog: DataFrame, saved: DataFrame, replies: DataFrame) -> Da
     )
 
 
-def clean_titles_from_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_titles_from_replies(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, retry_failed: bool = False
+) -> DataFrame:
     """Titles for catalogue songs without a saved row, appended to the saved title table; a
     rerun adds nothing for IDs already saved there."""
     out_dir = out_dir or run_dir(spark, "clean_titles_from_replies")
     catalog = build_song_catalog(spark, tables_dir, write=False)
-    rows = clean_titles(catalog, _snapshot(spark, tables_dir), _replies(spark, tables_dir))
+    rows = clean_titles(catalog, _snapshot(spark, tables_dir), _replies(spark, tables_dir), retry_failed)
     rows = materialise(rows, f"{out_dir}/new_titles")
     append_titles(spark, rows, f"{out_dir}/titles")
     return rows
@@ -74,8 +81,20 @@ def append_titles(spark: SparkSession, rows: DataFrame, table: str) -> None:
     rows.write.mode("append").parquet(table)
 
 
-def merge_new_titles(saved: DataFrame, titles: DataFrame) -> DataFrame:
-    """Saved rows unchanged, plus one row per new title whose ID has no saved row."""
+def merge_new_titles(saved: DataFrame, titles: DataFrame, retry_failed: bool = False) -> DataFrame:
+    """Saved rows unchanged, plus one row per new title whose ID has no saved row.  With
+    ``retry_failed`` a saved empty title is replaced by a new non-empty one."""
+    if retry_failed:
+        fixes = titles.filter(F.col("Clean_Title") != "").groupBy("Video_ID").agg(F.min("Clean_Title").alias("_fix"))
+        saved = (
+            saved.join(fixes.withColumnRenamed("Video_ID", "video_id"), "video_id", "left")
+            .withColumn(
+                "clean_title",
+                F.when((F.coalesce(F.col("clean_title"), F.lit("")) == "") & F.col("_fix").isNotNull(), F.col("_fix"))
+                .otherwise(F.col("clean_title")),
+            )
+            .select(*WORK_COLUMNS)
+        )
     new = titles.join(saved.select(F.col("video_id").alias("Video_ID")).distinct(), "Video_ID", "left_anti")
     new = first_per(new.withColumn("_o", F.lit(0)), "Video_ID", order=("_o",)).drop("_o")
     added = new.select(
@@ -92,13 +111,15 @@ def merge_new_titles(saved: DataFrame, titles: DataFrame) -> DataFrame:
     return saved.select(*WORK_COLUMNS).unionByName(added.select(*WORK_COLUMNS))
 
 
-def resume_enrichment_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def resume_enrichment_merge(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, retry_failed: bool = False
+) -> DataFrame:
     """The saved work table plus newly cleaned titles, written to a new snapshot."""
     out_dir = out_dir or run_dir(spark, "resume_enrichment_merge")
     saved = _snapshot(spark, tables_dir)
     catalog = build_song_catalog(spark, tables_dir, write=False)
-    titles = clean_titles(catalog, saved, _replies(spark, tables_dir))
-    return materialise(merge_new_titles(saved, titles), f"{out_dir}/snapshot")
+    titles = clean_titles(catalog, saved, _replies(spark, tables_dir), retry_failed)
+    return materialise(merge_new_titles(saved, titles, retry_failed), f"{out_dir}/snapshot")
 
 
 def track_query(clean_title: str = "clean_title", raw_title: str = "raw_title", uploader: str = "uploader") -> Column:
@@ -135,23 +156,35 @@ def lookup_track_info(spark: SparkSession, tables_dir: str, out_dir: str | None
     return matched.filter("_pending").select("video_id", "query", "track_id", "track_name", "track_artists")
 
 
-def attach_features(work: DataFrame, replies: DataFrame) -> DataFrame:
+def attach_features(work: DataFrame, replies: DataFrame, first_only: bool = False) -> DataFrame:
     """Fill the five features on every pending row whose track ID has a stored reply (every
-    such row, not only the first one holding the ID)."""
+    such row, not only the first one holding the ID).  ``first_only`` fills only the earliest
+    pending row per track ID (by ``saved_at``, then video ID), the older behaviour."""
     feats = RP.latest_features(replies).select(
         "track_id", F.lit(True).alias("_found"), *[F.col(c).alias(f"_new_{c}") for c in presets.FEATURE_COLUMNS]
     )
     rows = work.withColumn("_pending", features_pending()).join(feats, "track_id", "left")
     hit = F.col("_pending") & F.col("_found").isNotNull()
+    if first_only:
+        first = (
+            rows.filter(hit)
+            .groupBy("track_id")
+            .agg(F.min(F.struct("saved_at", "video_id")).alias("_first"))
+        )
+        rows = rows.join(first, "track_id", "left")
+        hit = hit & (F.struct("saved_at", "video_id") == F.col("_first"))
     for c in presets.FEATURE_COLUMNS:
         rows = rows.withColumn(c, F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)))
     return rows.select(*WORK_COLUMNS)
 
 
-def attach_audio_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def attach_audio_features(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, first_only: bool = False
+) -> DataFrame:
     """Every work row, with features filled on pending rows; written as a new snapshot."""
     out_dir = out_dir or run_dir(spark, "attach_audio_features")
-    return materialise(attach_features(_snapshot(spark, tables_dir), _replies(spark, tables_dir)), f"{out_dir}/snapshot")
+    filled = attach_features(_snapshot(spark, tables_dir), _replies(spark, tables_dir), first_only)
+    return materialise(filled, f"{out_dir}/snapshot")
 
 
 def enrichment_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
