@@ -17,8 +17,11 @@ def test_dedupe_stream_equals_distinct_rows(spark, sf001, tmp_path):
 
 
 def test_hourly_counts_equal_batch_counts(spark, sf001, tmp_path):
-    got = {(r.window_start, r.source_kind): (r.entries, r.null_ids)
-           for r in jobs.stream_hourly_listing_counts(spark, sf001, out_dir=str(tmp_path / "o")).collect()}
+    rows = jobs.stream_hourly_listing_counts(spark, sf001, out_dir=str(tmp_path / "o")).collect()
+    got = {(r.window_start, r.source_kind): (r.entries, r.null_ids) for r in rows}
+    assert len(got) == len(rows)
+    rerun = jobs.stream_hourly_listing_counts(spark, sf001, out_dir=str(tmp_path / "o")).collect()
+    assert sorted(rows) == sorted(rerun)
     rows = read_table(spark, sf001, "listing_entries")
     no_id = F.col("video_id").isNull() | (F.col("video_id") == "")
     expected = rows.groupBy(F.date_trunc("hour", "fetched_at").alias("w"), "source_kind").agg(

@@ -12,7 +12,7 @@ from trackprep.functions import replies as R
 from trackprep.functions.text import clean_reply_title, watch_url
 from trackprep.operators import curate
 from trackprep.plans.discovery import _supplement_candidates, known_ids, known_keys
-from trackprep.session import cut_lineage, is_complete_table, run_dir
+from trackprep.session import cut_lineage, is_complete_table, path_exists, run_dir
 from trackprep.sources.tables import SCHEMAS, stream_table
 from trackprep.streaming.sinks import latest_per_key, read_batches, run_available, write_batch
 
@@ -62,12 +62,13 @@ def stream_hourly_listing_counts(
 ) -> DataFrame:
     """Entries and entries without an ID per UTC clock hour of ``fetched_at`` and source kind.
 
-    Late entries within ``lateness`` of the latest event time still count; window state is
-    dropped once the watermark passes the window, after which its row is final.  Each batch's
-    updated windows are written to their own folder, and the table is the latest row per window.
+    Late entries within ``lateness`` of the latest event time still count.  A window is emitted
+    once, when the watermark passes its end (append mode), into its micro-batch's folder; its
+    state is then dropped.  The result is every emitted window plus the windows still open at
+    the last committed batch, read from the stream's state store.
     """
     out_dir = out_dir or run_dir(spark, "stream_hourly_listing_counts")
-    table = f"{out_dir}/counts"
+    table, checkpoint = f"{out_dir}/counts", f"{out_dir}/checkpoint"
     stream = stream_table(spark, tables_dir, "listing_entries")
     no_id = F.col("video_id").isNull() | (F.col("video_id") == "")
     counts = (
@@ -77,12 +78,21 @@ def stream_hourly_listing_counts(
         .select(F.col("window.start").alias("window_start"), "source_kind", "entries", "null_ids")
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert), f"{out_dir}/checkpoint")
-    rows = read_batches(spark, table, "window_start TIMESTAMP, source_kind STRING, entries BIGINT, null_ids BIGINT")
-    return latest_per_key(rows, ["window_start", "source_kind"], F.col("batch_id"), ["entries", "null_ids"])
+    run_available(counts.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    schema = "window_start TIMESTAMP, source_kind STRING, entries BIGINT, null_ids BIGINT"
+    emitted = read_batches(spark, table, schema).drop("batch_id")
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return emitted
+    state = spark.read.format("statestore").load(checkpoint)
+    still_open = state.select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.source_kind").alias("source_kind"),
+        F.col("value").cast("struct<entries: BIGINT, null_ids: BIGINT>").alias("v"),
+    ).select("window_start", "source_kind", "v.entries", "v.null_ids")
+    return emitted.unionByName(still_open)
 
 
 def stream_dedupe_listing_entries(
