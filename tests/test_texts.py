@@ -64,4 +64,4 @@ def test_song_titles_agree_with_stored_clean_titles(spark, sf001):
         texts._snapshot(spark, sf001).select("video_id", "clean_title"), "video_id"
     ).filter(F.length("clean_title") > 1).collect()
     agree = sum(1 for r in rows if r.song_title.lower() == r.clean_title.lower())
-    assert agree >= 0.6 * len(rows)
+    assert agree >= 0.8 * len(rows)

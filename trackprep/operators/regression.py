@@ -2,7 +2,7 @@
 
 Each partition adds up its own Gram matrix ``A'A`` and moments ``A'y`` (``A`` is the feature
 matrix with a leading column of ones) in one Arrow pass; Spark sums the partial results by
-position, so the driver only ever receives ``(d + 1)^2`` numbers, whatever the row count.  The
+position, so the Spark driver only ever receives ``(d + 1)^2`` numbers, whatever the row count.  The
 solve returns the minimum-norm solution, which is the ordinary least-squares fit also when
 there are fewer rows than features.  Predictions are a plain column expression.
 """

@@ -47,39 +47,76 @@ PROMO_WORDS = (
     "video", "mv", "4k", "hd",
 )
 
+# Version tags that follow a song name but are not part of it.
+VERSION_WORDS = (
+    "karaoke tone nữ", "karaoke tone nam", "karaoke", "remix", "cover", "live", "acoustic", "lofi",
+    "1 hour", "1 giờ", "beat", "instrumental", "slowed", "reverb", "sped up", "speed up",
+)
+
+SEPARATORS = r"\s+[-–—|~♪]\s+|\||♪|\s+x\s+"
+MAX_TITLE_WORDS = 8
 
-def song_title(raw: Column, uploader: Column, artists: Column | None = None) -> Column:
-    """A rule-based bare song name: bracketed text, hashtags, promotional words and years are
-    removed, the title is cut at dash or bar separators, and the first part that is not the
-    uploader's artist name is kept."""
+
+def title_parts(raw: Column) -> Column:
+    """Candidate name parts of a video title: bracketed text, hashtags, promotional words,
+    version tags, years and featured artists removed, then cut at dash, bar or note
+    separators."""
     t = F.regexp_replace(raw, BRACKETS_PATTERN, " ")
     t = F.regexp_replace(t, r"#\S+", " ")
-    words = "|".join(w.replace(" ", r"\s+") for w in PROMO_WORDS)
+    words = "|".join(w.replace(" ", r"\s+") for w in PROMO_WORDS + VERSION_WORDS)
     t = F.regexp_replace(t, rf"(?i)(?<![{WORD_CHARS}])(?:{words})(?![{WORD_CHARS}])", " ")
     t = F.regexp_replace(t, r"(?<!\p{Nd})\p{Nd}{4}(?!\p{Nd})", " ")
-    t = F.regexp_replace(t, rf"(?i)[{SPACE_CHARS}]+(?:ft|feat)\.?[{SPACE_CHARS}].*", "")
-    parts = F.transform(F.split(t, r"\s+[-–—|~]\s+|\||\s+x\s+"), lambda p: ustrip(F.regexp_replace(p, r"\s+", " ")))
-    parts = F.filter(parts, lambda p: F.length(F.regexp_replace(p, rf"[^{WORD_CHARS}]", "")) > 0)
-    artist = F.lower(ustrip(F.regexp_replace(F.coalesce(uploader, F.lit("")), r"(?i)official|channel|music", "")))
-    known = F.lower(F.coalesce(artists, F.lit(""))) if artists is not None else F.lit("")
+    t = F.regexp_replace(t, rf"(?i)[{SPACE_CHARS}]+(?:ft|feat)\.?[{SPACE_CHARS}][^-–—|~♪]*", " ")
+    parts = F.transform(F.split(t, SEPARATORS), lambda p: ustrip(F.regexp_replace(p, f"[{SPACE_CHARS}]+", " ")))
+    return F.filter(parts, lambda p: F.length(F.regexp_replace(p, rf"[^{WORD_CHARS}]", "")) > 0)
+
 
-    def is_artist(p):
-        lp = F.lower(p)
-        by_uploader = (artist != "") & (lp.contains(artist) | artist.contains(lp))
-        by_track = (known != "") & known.contains(lp)
-        return by_uploader | by_track
+def artist_hint(uploader: Column) -> Column:
+    """The uploader without channel words, lower-cased: often the artist's name."""
+    return F.lower(ustrip(F.regexp_replace(F.coalesce(uploader, F.lit("")), r"(?i)official|channel|music", "")))
 
-    not_artist = F.filter(parts, lambda p: ~is_artist(p))
-    pick = F.coalesce(F.get(not_artist, 0), F.get(parts, 0), ustrip(raw))
-    return ustrip(F.regexp_replace(pick, r"^[\s\-–—|:.,]+|[\s\-–—|:.,]+$", ""))
+
+def song_titles(rows: DataFrame) -> DataFrame:
+    """``song_title`` for each row of ``rows(video_id, raw_title, uploader, track_artists)``.
+
+    Among a title's parts, one naming the uploader or a known track artist is not the song, nor
+    is a long descriptive tail (more than ``MAX_TITLE_WORDS`` words).  Of the rest, the part
+    found in the fewest distinct titles of the whole table wins (an artist's name recurs
+    across that artist's songs), then the earlier part.  The per-part counts are one grouped
+    aggregation, reduced map-side.
+    """
+    parts = rows.select(
+        "video_id",
+        "raw_title",
+        artist_hint(F.col("uploader")).alias("_up"),
+        F.lower(F.coalesce("track_artists", F.lit(""))).alias("_known"),
+        F.posexplode(title_parts(F.col("raw_title"))).alias("_i", "_part"),
+    ).withColumn("_lp", F.lower("_part"))
+    freq = parts.select("_lp", "raw_title").distinct().groupBy("_lp").agg(F.count("*").alias("_n"))
+    named = parts.join(freq, "_lp")
+    by_uploader = (F.col("_up") != "") & (F.col("_lp").contains(F.col("_up")) | F.col("_up").contains(F.col("_lp")))
+    by_track = (F.col("_known") != "") & F.col("_known").contains(F.col("_lp"))
+    best = named.groupBy("video_id", "raw_title").agg(
+        F.min(
+            F.struct(
+                (by_uploader | by_track).alias("a"),
+                (F.size(F.split("_part", " ")) > MAX_TITLE_WORDS).alias("long"),
+                F.col("_n"),
+                F.col("_i"),
+                F.col("_part"),
+            )
+        ).alias("_b")
+    )
+    picked = best.select("video_id", "raw_title", F.col("_b._part").alias("_song"))
+    out = rows.join(picked, ["video_id", "raw_title"], "left")
+    return out.withColumn("song_title", F.coalesce(F.col("_song"), ustrip(F.col("raw_title")))).drop("_song")
 
 
 def extract_song_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bare song name of every work row's raw title, without artist names, promotional
     words or bracketed text."""
-    rows = _snapshot(spark, tables_dir)
-    name = song_title(F.col("raw_title"), F.col("uploader"), F.col("track_artists"))
-    return rows.select("video_id", "raw_title", "uploader", name.alias("song_title"))
+    rows = _snapshot(spark, tables_dir).select("video_id", "raw_title", "uploader", "track_artists")
+    return song_titles(rows).select("video_id", "raw_title", "uploader", "song_title")
 
 
 def words_of(text: Column) -> Column:
