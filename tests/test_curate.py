@@ -74,3 +74,17 @@ def test_limit_per_source_counts_copies_once(spark):
     out = curate.drop_copies(curate.limit_per_source(df, {"channel": 2, "artist_search": 3}))
     got = sorted((r.source_rank, r.pos) for r in out.collect())
     assert got == [(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)]
+
+
+def test_greedy_jobs_equal_a_sequential_walk_over_whole_tables(spark, data_root):
+    import os
+
+    from trackprep.plans import discovery
+
+    for sf in ("sf0.01", "sf0.1"):
+        d = os.path.join(data_root, sf)
+        rows = curate.drop_copies(discovery._listings(spark, d))
+        cands = discovery._supplement_candidates(rows, discovery.presets.SUPPLEMENT_WORDS).orderBy("source_rank", "pos")
+        pairs = [(r.video_id, r.title_key) for r in cands.collect()]
+        got = sorted((r.video_id, r.title_key) for r in discovery.greedy_two_key_dedupe(spark, d).collect())
+        assert got == sorted(walk(pairs))
