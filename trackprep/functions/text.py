@@ -22,6 +22,7 @@ PAREN_PATTERN = r"\([^)\n]*\)"
 SQUARE_PATTERN = r"\[[^\]\n]*\]"
 BRACKETS_PATTERN = f"{PAREN_PATTERN}|{SQUARE_PATTERN}"
 LINE_BREAK_PATTERN = r"\r\n|\r|\n"
+LETTER_RANGE = "À-ỹ"  # U+00C0 to U+1EF9 holds every Vietnamese letter outside a-z
 
 
 def _col(c: Column | str) -> Column:
@@ -61,8 +62,11 @@ def title_key_vi(c: Column | str) -> Column:
     t = F.lower(_col(c))
     t = F.regexp_replace(t, BRACKETS_PATTERN, "")
     t = F.regexp_replace(t, stop_word_pattern(), "")
-    t = F.regexp_replace(t, f"[^a-z0-9{presets.VIETNAMESE_LETTERS}]+", " ")
-    return F.trim(t)
+    # Same as one pass of [^a-z0-9<letters>]+ -> " ", but a character class listing 67 letters
+    # is slow to test; a range pass first, then the listed letters only inside that range.
+    t = F.regexp_replace(t, f"[^a-z0-9{LETTER_RANGE}]+", " ")
+    t = F.regexp_replace(t, f"[{LETTER_RANGE}&&[^{presets.VIETNAMESE_LETTERS}]]+", " ")
+    return F.trim(F.regexp_replace(t, " {2,}", " "))
 
 
 def contains_any(c: Column | str, words) -> Column:
@@ -134,3 +138,13 @@ def clean_reply_title(c: Column | str) -> Column:
     t = F.translate(t, "\"'", "")
     t = F.substring_index(t, "\n", 1)
     return ustrip(t)
+
+
+def with_computed(df, name: str, expr: Column):
+    """Add ``name = expr`` so that ``expr`` is evaluated once per row.
+
+    A filter on a projected column is pushed below the projection with the expression copied
+    into it, so an expensive expression (a chain of regular expressions) would run twice.  A
+    one-element generator produces the column instead; filters on it stay above.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

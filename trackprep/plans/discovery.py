@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackprep.functions import presets
-from trackprep.functions.text import title_key_ascii, title_key_vi, video_id_from_url, watch_url
+from trackprep.functions.text import title_key_ascii, title_key_vi, video_id_from_url, watch_url, with_computed
 from trackprep.operators import curate
 from trackprep.plans import media
 from trackprep.session import materialise, run_dir
@@ -38,8 +38,8 @@ def build_link_list(
     rows = curate.limit_per_source(_listings(spark, tables_dir), limits)
     rows = curate.drop_copies(rows)
     rows = rows.filter(curate.has_id_and_title(rows) & curate.passes_gate(words))
-    keyed = rows.select("source_rank", "pos", "video_id", title_key_ascii("title").alias("title_key"))
-    keyed = keyed.filter(F.col("title_key") != "")
+    keyed = with_computed(rows.select("source_rank", "pos", "video_id", "title"), "title_key", title_key_ascii("title"))
+    keyed = keyed.filter(F.col("title_key") != "").drop("title")
     first = curate.first_per(curate.first_per(keyed, "title_key"), "video_id")
     kept = curate.cap_sources_at_target(first, target)
     links = kept.select("video_id", watch_url("video_id").alias("url"), "source_rank", "pos")
@@ -66,9 +66,8 @@ def known_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _supplement_candidates(df: DataFrame, words) -> DataFrame:
-    keyed = df.filter(curate.has_id_and_title(df) & curate.passes_gate(words)).withColumn(
-        "title_key", title_key_vi("title")
-    )
+    gated = df.filter(curate.has_id_and_title(df) & curate.passes_gate(words))
+    keyed = with_computed(gated, "title_key", title_key_vi("title"))
     return keyed.filter(F.length("title_key") >= presets.MIN_KEY_CHARS).select(
         "video_id", "title_key", "source_rank", "pos"
     )
