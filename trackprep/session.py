@@ -69,28 +69,33 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, as ``--py-files`` would.
 
     Stages that run Python code per Arrow batch (page parsing, callbacks) call this first.  The
-    archive is built once per application under the shared checkpoint folder.
+    archive is built in memory once per application and written into the shared checkpoint
+    folder, from where Spark distributes it.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    import io
     import os
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        local_root = tempfile.mkdtemp(prefix="trackprep-pkg-")
-    os.makedirs(local_root, exist_ok=True)
-    archive = os.path.join(local_root, f"trackprep-{app}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{checkpoint_root(spark).rstrip('/')}/trackprep-code/trackprep-{app}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
     sc.addPyFile(archive)
     _SHIPPED.add(app)
 
