@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackprep.session import ship_package
+from trackprep.session import cut_lineage, ship_package
 
 
 class TransientError(Exception):
@@ -53,7 +53,8 @@ def transform_long_text(df: DataFrame, text_col: str, fn: Callable[[str], str],
     """Map each text piece by piece with ``fn`` and rejoin with no separator; when any piece
     fails, the whole original text is kept.  Rows with a null text keep null."""
     ship_package(df.sparkSession)
-    rows = df.withColumn("_rid", F.monotonically_increasing_id())
+    # Row IDs are saved once, so both branches below (and any retried task) see the same IDs.
+    rows = cut_lineage(df.withColumn("_rid", F.monotonically_increasing_id()))
     pieces = text_pieces(rows, "_rid", text_col, size)
     mapped = pieces.select("_rid", "piece_no", "piece").mapInPandas(
         _map_pieces(fn), "_rid BIGINT, piece_no INT, mapped STRING, failed BOOLEAN"
