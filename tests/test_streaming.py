@@ -60,3 +60,38 @@ def test_title_upserts(spark, sf001, tmp_path):
     keys = {r.request_key for r in read_table(spark, sf001, "api_replies").filter("kind = 'title_clean'").select("request_key").distinct().collect()}
     assert set(got) == keys
     assert all((t is None) == (c == "") or c == "" for c, t in got.values())
+
+
+def test_ingest_laws_hold_over_several_batches(spark, sf001, tmp_path):
+    import os
+    import shutil
+
+    from trackprep.functions import presets
+    from trackprep.sources.tables import table_path
+
+    tables = tmp_path / "tables"
+    folder = tables / "listing_entries.parquet"
+    rows = read_table(spark, sf001, "listing_entries")
+    for i in range(3):
+        part = rows.filter(F.pmod(F.col("pos"), F.lit(3)) == i)
+        part.coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        os.makedirs(folder, exist_ok=True)
+        src = next(p for p in os.listdir(tmp_path / f"p{i}") if p.endswith(".parquet"))
+        shutil.copy(tmp_path / f"p{i}" / src, folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    for name in ("manifest_lines", "media_files"):
+        shutil.copy(table_path(sf001, name), table_path(str(tables), name))
+    got = jobs.ingest_candidate_stream(spark, str(tables), out_dir=str(tmp_path / "o")).collect()
+    assert len({p for p in os.listdir(tmp_path / "o" / "accepted") if p.startswith("batch_id=")}) == 3
+    ids = [r.video_id for r in got]
+    keys = [r.title_key for r in got]
+    assert len(set(ids)) == len(ids) and len(set(keys)) == len(keys)
+    start_ids = {r.video_id for r in discovery.known_ids(spark, sf001).collect()}
+    start_keys = {r.title_key for r in discovery.known_keys(spark, sf001).collect()}
+    assert not (set(ids) & start_ids) and not (set(keys) & start_keys)
+    cands = discovery._supplement_candidates(curate.drop_copies(rows), presets.SUPPLEMENT_WORDS).collect()
+    held_ids, held_keys = set(ids) | start_ids, set(keys) | start_keys
+    accepted = set(zip(ids, keys))
+    for c in cands:
+        if (c.video_id, c.title_key) not in accepted:
+            assert c.video_id in held_ids or c.title_key in held_keys
