@@ -58,3 +58,17 @@ def test_unlabelled_excludes_dataset(spark, sf001):
     data = {r.video_id for r in A.affect_dataset(A._snapshot(spark, sf001), A._vectors(spark, sf001)).collect()}
     scored = {r.video_id for r in A.predict_affect_unlabelled(spark, sf001).collect()}
     assert scored and not (scored & data)
+
+
+def test_training_coverage_is_a_funnel(spark, sf001):
+    from trackprep.plans import catalog
+
+    rows = {r.stage: r.songs for r in A.training_coverage_report(spark, sf001).collect()}
+    order = ["catalog", "saved", "lyric", "track", "labels", "vectors", "dataset"]
+    assert list(rows) == order
+    counts = [rows[s] for s in order]
+    assert counts == sorted(counts, reverse=True)
+    songs = catalog.build_song_catalog(spark, sf001, write=False).select("Video_ID").distinct().count()
+    assert rows["catalog"] == songs
+    dataset = {r.video_id for r in A.affect_dataset(A._snapshot(spark, sf001), A._vectors(spark, sf001)).collect()}
+    assert rows["dataset"] <= len(dataset)

@@ -205,3 +205,31 @@ def label_distribution(spark: SparkSession, tables_dir: str, buckets: int = 10)
     return out.select(
         "label", "bucket", (F.col("bucket") / buckets).alias("lower"), F.coalesce("n", F.lit(0)).alias("n")
     )
+
+
+def training_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct catalogue songs reach each step toward a training row: a saved work
+    row, a usable lyric (more than 100 characters), a track ID, valence and energy labels, both
+    encoder vectors, and a row of the affect dataset.  Each step counts songs that also passed
+    the steps before it."""
+    from trackprep.plans.catalog import build_song_catalog
+
+    songs = build_song_catalog(spark, tables_dir, write=False).select(F.col("Video_ID").alias("video_id")).distinct()
+    work = _snapshot(spark, tables_dir)
+    per_video = work.groupBy("video_id").agg(
+        F.lit(True).alias("saved"),
+        F.bool_or(F.length("lyric") > 100).alias("lyric"),
+        F.bool_or(F.col("track_id").isNotNull() & (F.col("track_id") != "")).alias("track"),
+        F.bool_or(in_unit("valence") & in_unit("energy")).alias("labels"),
+    )
+    vectors = fused_vectors(_vectors(spark, tables_dir)).select("video_id", F.lit(True).alias("vectors"))
+    dataset = affect_dataset(work, _vectors(spark, tables_dir)).select("video_id", F.lit(True).alias("dataset"))
+    flags = songs.join(per_video, "video_id", "left").join(vectors, "video_id", "left").join(dataset, "video_id", "left")
+    steps = ["saved", "lyric", "track", "labels", "vectors", "dataset"]
+    reached, counts = F.lit(True), [F.count("*").alias("catalog")]
+    for step in steps:
+        reached = reached & F.coalesce(F.col(step), F.lit(False))
+        counts.append(F.count_if(reached).alias(step))
+    totals = flags.agg(*counts)
+    pairs = ", ".join(f"'{c}', {c}" for c in ["catalog", *steps])
+    return totals.select(F.expr(f"stack({len(steps) + 1}, {pairs}) as (stage, songs)"))
