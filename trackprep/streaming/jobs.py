@@ -14,47 +14,81 @@ from trackprep.operators import curate
 from trackprep.plans.discovery import _supplement_candidates, known_ids, known_keys
 from trackprep.session import cut_lineage, is_complete_table, path_exists, run_dir
 from trackprep.sources.tables import SCHEMAS, stream_table
-from trackprep.streaming.sinks import latest_per_key, read_batches, run_available, write_batch
+from trackprep.streaming.sinks import batch_path, has_batches, latest_per_key, read_batches, run_available, write_batch
 
 ACCEPTED_SCHEMA = "video_id STRING, title_key STRING, source_rank BIGINT, pos BIGINT"
 
 
+def _bucket(c: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+
+
+def _held(spark: SparkSession, start: str, accepted: str, column: str, bucket_col: str, batch_id: int, wanted: list[int]):
+    """Held values of ``column`` in the given buckets: the start state plus rows accepted in
+    earlier batches.  Both tables are partitioned by bucket, so other buckets are not read."""
+    held = spark.read.parquet(start).filter(F.col("bucket").isin(wanted)).select(column)
+    if has_batches(spark, accepted):
+        earlier = spark.read.parquet(accepted).filter((F.col("batch_id") < batch_id) & F.col(bucket_col).isin(wanted))
+        held = held.unionByName(earlier.select(column))
+    return held
+
+
 def ingest_candidate_stream(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
     words=presets.SUPPLEMENT_WORDS,
     files_per_batch: int = 1,
+    state_buckets: int = 256,
 ) -> DataFrame:
     """Accept song links as listing entries arrive, against everything accepted so far.
 
     The held state starts with the linked IDs and downloaded title keys.  Each micro-batch
     accepts its gate-passing candidates in arrival order with the two-key greedy rule, against
     the start state and every earlier batch; accepted rows and their watch URLs are written to
-    the batch's own folder, so a replayed batch rewrites rather than adds.
+    the batch's own folder, so a replayed batch rewrites rather than adds.  Held IDs and keys are
+    stored hash-bucketed (``state_buckets``): a batch reads only the buckets its candidates fall
+    in, not the whole accepted history.
     """
     out_dir = out_dir or run_dir(spark, "ingest_candidate_stream")
     start_ids, start_keys = f"{out_dir}/start_ids", f"{out_dir}/start_keys"
     if not (is_complete_table(spark, start_ids) and is_complete_table(spark, start_keys)):
-        known_ids(spark, tables_dir).write.mode("overwrite").parquet(start_ids)
-        known_keys(spark, tables_dir).write.mode("overwrite").parquet(start_keys)
-    accepted_table, links_table = f"{out_dir}/accepted", f"{out_dir}/links"
+        ids = known_ids(spark, tables_dir)
+        keys = known_keys(spark, tables_dir)
+        ids.withColumn("bucket", _bucket("video_id", state_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(start_ids)
+        keys.withColumn("bucket", _bucket("title_key", state_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(start_keys)
+    accepted_table, keys_table, links_table = f"{out_dir}/accepted", f"{out_dir}/accepted_keys", f"{out_dir}/links"
 
     def accept(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         cands = _supplement_candidates(curate.drop_copies(batch), words)
-        earlier = read_batches(s, accepted_table, ACCEPTED_SCHEMA, before=batch_id)
-        held_ids = s.read.parquet(start_ids).unionByName(earlier.select("video_id"))
-        held_keys = s.read.parquet(start_keys).unionByName(earlier.select("title_key"))
-        cands = cut_lineage(cands.join(held_ids, "video_id", "left_anti").join(held_keys, "title_key", "left_anti"))
-        new = curate.greedy_two_key(cands)
-        write_batch(new, accepted_table, batch_id)
-        saved = s.read.parquet(f"{accepted_table}/batch_id={batch_id}")
-        write_batch(saved.orderBy("source_rank", "pos").select(watch_url("video_id").alias("value")), links_table, batch_id)
+        cands = cut_lineage(
+            cands.withColumn("id_bucket", _bucket("video_id", state_buckets)).withColumn(
+                "key_bucket", _bucket("title_key", state_buckets)
+            )
+        )
+        id_buckets = [r[0] for r in cands.select("id_bucket").distinct().collect()]
+        key_buckets = [r[0] for r in cands.select("key_bucket").distinct().collect()]
+        held_ids = _held(s, start_ids, accepted_table, "video_id", "id_bucket", batch_id, id_buckets)
+        held_keys = _held(s, start_keys, keys_table, "title_key", "key_bucket", batch_id, key_buckets)
+        fresh = cands.join(held_ids, "video_id", "left_anti").join(held_keys, "title_key", "left_anti")
+        new = cut_lineage(curate.greedy_two_key(cut_lineage(fresh.select(*ACCEPTED_COLUMNS))))
+        new.withColumn("id_bucket", _bucket("video_id", state_buckets)).write.mode("overwrite").partitionBy(
+            "id_bucket"
+        ).parquet(batch_path(accepted_table, batch_id))
+        new.select("title_key").withColumn("key_bucket", _bucket("title_key", state_buckets)).write.mode(
+            "overwrite"
+        ).partitionBy("key_bucket").parquet(batch_path(keys_table, batch_id))
+        write_batch(new.orderBy("source_rank", "pos").select(watch_url("video_id").alias("value")), links_table, batch_id)
 
     stream = stream_table(spark, tables_dir, "listing_entries", files_per_batch)
     run_available(stream.writeStream.foreachBatch(accept), f"{out_dir}/checkpoint")
-    return read_batches(spark, accepted_table, ACCEPTED_SCHEMA).drop("batch_id")
+    if not has_batches(spark, accepted_table):
+        return spark.createDataFrame([], ACCEPTED_SCHEMA)
+    return spark.read.parquet(accepted_table).select(*ACCEPTED_COLUMNS)
+
+
+ACCEPTED_COLUMNS = ["video_id", "title_key", "source_rank", "pos"]
 
 
 def stream_hourly_listing_counts(

@@ -24,13 +24,13 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
     """All committed batch folders of ``table`` (only those before ``before`` when given)."""
-    if not is_complete_table(spark, table) and not _has_batches(spark, table):
+    if not is_complete_table(spark, table) and not has_batches(spark, table):
         return spark.createDataFrame([], f"{schema}, batch_id INT")
     df = spark.read.schema(f"{schema}, batch_id INT").parquet(table)
     return df.filter(F.col("batch_id") < before) if before is not None else df
 
 
-def _has_batches(spark: SparkSession, table: str) -> bool:
+def has_batches(spark: SparkSession, table: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
