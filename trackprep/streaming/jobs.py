@@ -39,7 +39,7 @@ def ingest_candidate_stream(
     out_dir: str | None = None,
     words=presets.SUPPLEMENT_WORDS,
     files_per_batch: int = 1,
-    state_buckets: int = 256,
+    state_buckets: int = 32,
 ) -> DataFrame:
     """Accept song links as listing entries arrive, against everything accepted so far.
 
@@ -55,8 +55,9 @@ def ingest_candidate_stream(
     if not (is_complete_table(spark, start_ids) and is_complete_table(spark, start_keys)):
         ids = known_ids(spark, tables_dir)
         keys = known_keys(spark, tables_dir)
-        ids.withColumn("bucket", _bucket("video_id", state_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(start_ids)
-        keys.withColumn("bucket", _bucket("title_key", state_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(start_keys)
+        for df, column, path in ((ids, "video_id", start_ids), (keys, "title_key", start_keys)):
+            bucketed = df.withColumn("bucket", _bucket(column, state_buckets)).repartition("bucket")
+            bucketed.write.mode("overwrite").partitionBy("bucket").parquet(path)
     accepted_table, keys_table, links_table = f"{out_dir}/accepted", f"{out_dir}/accepted_keys", f"{out_dir}/links"
 
     def accept(batch: DataFrame, batch_id: int) -> None:
@@ -72,13 +73,11 @@ def ingest_candidate_stream(
         held_ids = _held(s, start_ids, accepted_table, "video_id", "id_bucket", batch_id, id_buckets)
         held_keys = _held(s, start_keys, keys_table, "title_key", "key_bucket", batch_id, key_buckets)
         fresh = cands.join(held_ids, "video_id", "left_anti").join(held_keys, "title_key", "left_anti")
-        new = cut_lineage(curate.greedy_two_key(cut_lineage(fresh.select(*ACCEPTED_COLUMNS))))
-        new.withColumn("id_bucket", _bucket("video_id", state_buckets)).write.mode("overwrite").partitionBy(
-            "id_bucket"
-        ).parquet(batch_path(accepted_table, batch_id))
-        new.select("title_key").withColumn("key_bucket", _bucket("title_key", state_buckets)).write.mode(
-            "overwrite"
-        ).partitionBy("key_bucket").parquet(batch_path(keys_table, batch_id))
+        new = curate.greedy_two_key(fresh.select(*ACCEPTED_COLUMNS))
+        by_id = new.withColumn("id_bucket", _bucket("video_id", state_buckets)).repartition("id_bucket")
+        by_id.write.mode("overwrite").partitionBy("id_bucket").parquet(batch_path(accepted_table, batch_id))
+        by_key = new.select("title_key").withColumn("key_bucket", _bucket("title_key", state_buckets)).repartition("key_bucket")
+        by_key.write.mode("overwrite").partitionBy("key_bucket").parquet(batch_path(keys_table, batch_id))
         write_batch(new.orderBy("source_rank", "pos").select(watch_url("video_id").alias("value")), links_table, batch_id)
 
     stream = stream_table(spark, tables_dir, "listing_entries", files_per_batch)
