@@ -55,11 +55,18 @@ def test_ingest_accepts_like_one_batch_and_replays_add_nothing(spark, sf001, tmp
     assert len(set(ids)) == len(ids) and len(set(keys)) == len(keys)
 
 
-def test_title_upserts(spark, sf001, tmp_path):
+def test_title_upserts_equal_batch_latest(spark, sf001, tmp_path):
+    from trackprep.functions.text import clean_reply_title
+    from trackprep.plans.replies import latest_title_replies
+
     got = {r.video_id: (r.Clean_Title, r.replied_at) for r in jobs.stream_title_upserts(spark, sf001, out_dir=str(tmp_path / "o")).collect()}
-    keys = {r.request_key for r in read_table(spark, sf001, "api_replies").filter("kind = 'title_clean'").select("request_key").distinct().collect()}
+    replies = read_table(spark, sf001, "api_replies")
+    keys = {r.request_key for r in replies.filter("kind = 'title_clean'").select("request_key").distinct().collect()}
+    latest = {r.video_id: (r.t, r.replied_at) for r in latest_title_replies(replies).select(
+        "video_id", clean_reply_title("text").alias("t"), "replied_at").collect()}
     assert set(got) == keys
-    assert all((t is None) == (c == "") or c == "" for c, t in got.values())
+    for key, value in got.items():
+        assert value == latest.get(key, ("", None))
 
 
 def test_ingest_laws_hold_over_several_batches(spark, sf001, tmp_path):
