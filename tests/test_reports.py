@@ -87,7 +87,7 @@ def test_enrichment_round_resumes_from_saved_stages(spark, sf001, tmp_path):
 
 
 def test_funnel_counts_match_the_jobs(spark, sf001, tmp_path):
-    got = {r.stage: r.n for r in discovery.curation_funnel(spark, sf001, out_dir=str(tmp_path / "f")).collect()}
+    got = {r.stage: r.n for r in discovery.curation_funnel(spark, sf001).collect()}
     assert got["links_kept"] == discovery.build_link_list(spark, sf001, out_dir=str(tmp_path / "l")).count()
     assert got["audio_kept"] == media.select_music_audio(spark, sf001, out_dir=str(tmp_path / "a")).count()
     assert set(got) == {"links_kept", "known_ids", "known_keys", "links_added", "audio_scanned", "audio_kept", "rows_exported"}

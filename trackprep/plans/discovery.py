@@ -34,6 +34,19 @@ def build_link_list(
     until ``target`` IDs are reached.  The manifest of watch URLs is written in arrival order.
     """
     out_dir = out_dir or run_dir(spark, "build_link_list")
+    links = materialise(link_list(spark, tables_dir, target, limits, words), f"{out_dir}/links_table")
+    write_manifest(links, "url", f"{out_dir}/links", order=("source_rank", "pos"))
+    return links
+
+
+def link_list(
+    spark: SparkSession,
+    tables_dir: str,
+    target: int = presets.LINK_TARGET,
+    limits: dict[str, int] | None = None,
+    words=presets.INITIAL_WORDS,
+) -> DataFrame:
+    """The rows of :func:`build_link_list`, without writing anything."""
     limits = limits or presets.FIRST_PASS_LIMITS
     rows = curate.limit_per_source(_listings(spark, tables_dir), limits)
     rows = curate.drop_copies(rows)
@@ -42,10 +55,7 @@ def build_link_list(
     keyed = keyed.filter(F.col("title_key") != "").drop("title")
     first = curate.first_per(curate.first_per(keyed, "title_key"), "video_id")
     kept = curate.cap_sources_at_target(first, target)
-    links = kept.select("video_id", watch_url("video_id").alias("url"), "source_rank", "pos")
-    links = materialise(links, f"{out_dir}/links_table")
-    write_manifest(links, "url", f"{out_dir}/links", order=("source_rank", "pos"))
-    return links
+    return kept.select("video_id", watch_url("video_id").alias("url"), "source_rank", "pos")
 
 
 def known_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,16 +97,22 @@ def supplement_link_list(
     key (rejected rows hold nothing).  New URLs are appended to the manifest when there are any.
     """
     out_dir = out_dir or run_dir(spark, "supplement_link_list")
+    out = materialise(supplement_links(spark, tables_dir, limits, words), f"{out_dir}/added_table")
+    write_manifest(out, "url", f"{out_dir}/links", order=("source_rank", "pos"), mode="append")
+    return out
+
+
+def supplement_links(
+    spark: SparkSession, tables_dir: str, limits: dict[str, int] | None = None, words=presets.SUPPLEMENT_WORDS
+) -> DataFrame:
+    """The rows of :func:`supplement_link_list`, without writing anything."""
     limits = limits or presets.SUPPLEMENT_LIMITS
     rows = curate.drop_copies(curate.limit_per_source(_listings(spark, tables_dir), limits))
     cands = _supplement_candidates(rows, words)
     cands = cands.join(known_ids(spark, tables_dir), "video_id", "left_anti")
     cands = cands.join(known_keys(spark, tables_dir), "title_key", "left_anti")
     accepted = curate.greedy_two_key(cands)
-    out = accepted.select("video_id", "title_key", "source_rank", "pos", watch_url("video_id").alias("url"))
-    out = materialise(out, f"{out_dir}/added_table")
-    write_manifest(out, "url", f"{out_dir}/links", order=("source_rank", "pos"), mode="append")
-    return out
+    return accepted.select("video_id", "title_key", "source_rank", "pos", watch_url("video_id").alias("url"))
 
 
 def greedy_two_key_dedupe(
@@ -108,19 +124,18 @@ def greedy_two_key_dedupe(
     return curate.greedy_two_key(_supplement_candidates(rows, words))
 
 
-def curation_funnel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def curation_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many items survive each curation stage, from kept links to exported catalogue rows."""
     from trackprep.plans import catalog
 
-    out_dir = out_dir or run_dir(spark, "curation_funnel")
     audio = media.files_with_suffix(spark, tables_dir, media.AUDIO, with_content=False)
     stages = [
-        ("links_kept", build_link_list(spark, tables_dir, out_dir=f"{out_dir}/links")),
+        ("links_kept", link_list(spark, tables_dir)),
         ("known_ids", known_ids(spark, tables_dir)),
         ("known_keys", known_keys(spark, tables_dir)),
-        ("links_added", supplement_link_list(spark, tables_dir, out_dir=f"{out_dir}/supplement")),
+        ("links_added", supplement_links(spark, tables_dir)),
         ("audio_scanned", audio),
-        ("audio_kept", media.select_music_audio(spark, tables_dir, out_dir=f"{out_dir}/audio")),
+        ("audio_kept", media.music_audio(spark, tables_dir)),
         ("rows_exported", catalog.build_song_catalog(spark, tables_dir, write=False)),
     ]
     counts = [df.agg(F.lit(name).alias("stage"), F.count("*").alias("n")) for name, df in stages]

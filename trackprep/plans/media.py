@@ -143,17 +143,24 @@ def select_music_audio(
     """Downloaded audio whose metadata title is clean and whose top spoken language is
     ``language``.  Writes the accepted manifest and the accepted audio bytes."""
     out_dir = out_dir or run_dir(spark, "select_music_audio")
+    kept = materialise(music_audio(spark, tables_dir, words, language), f"{out_dir}/accepted_table")
+    lines = kept.select("file_name", F.concat("video_id", F.lit(AUDIO)).alias("line"))
+    write_manifest(lines, "line", f"{out_dir}/accepted", order=("file_name",))
+    export_audio(spark, tables_dir, kept).write.mode("overwrite").parquet(f"{out_dir}/audio")
+    return kept
+
+
+def music_audio(
+    spark: SparkSession, tables_dir: str, words=presets.AUDIO_WORDS, language: str = "vi"
+) -> DataFrame:
+    """The rows of :func:`select_music_audio`, without writing anything."""
     audio = _files(spark, tables_dir, AUDIO).select("file_name").filter(M.name_with_suffix("file_name", AUDIO))
     audio = audio.withColumn("video_id", F.replace("file_name", F.lit(AUDIO), F.lit("")))
     langs = top_language(read_table(spark, tables_dir, "lang_scores")).filter(F.col("top_lang") == language)
     kept = audio.join(music_metadata(spark, tables_dir, words), "video_id", "left_semi").join(
         langs.select("video_id"), "video_id", "left_semi"
     )
-    kept = materialise(kept.select("video_id", "file_name"), f"{out_dir}/accepted_table")
-    lines = kept.select("file_name", F.concat("video_id", F.lit(AUDIO)).alias("line"))
-    write_manifest(lines, "line", f"{out_dir}/accepted", order=("file_name",))
-    export_audio(spark, tables_dir, kept).write.mode("overwrite").parquet(f"{out_dir}/audio")
-    return kept
+    return kept.select("video_id", "file_name")
 
 
 def export_audio(spark: SparkSession, tables_dir: str, accepted: DataFrame) -> DataFrame:
