@@ -88,3 +88,14 @@ def test_greedy_jobs_equal_a_sequential_walk_over_whole_tables(spark, data_root)
         pairs = [(r.video_id, r.title_key) for r in cands.collect()]
         got = sorted((r.video_id, r.title_key) for r in discovery.greedy_two_key_dedupe(spark, d).collect())
         assert got == sorted(walk(pairs))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(1, 6), min_size=1, max_size=8), st.integers(1, 30))
+def test_soft_cap_matches_sequential_sources(spark, sizes, target):
+    kept, total = 0, 0
+    for size in sizes:
+        if total < target:
+            kept += size
+            total += size
+    assert cap(spark, sizes, target) == kept
