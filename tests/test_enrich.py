@@ -1,4 +1,7 @@
-"""Work-table stages: titles from replies, track matches, features and the resume merge."""
+"""Work-table stages: titles from replies, track matches, features and the resume merge.
+
+The service replies here are made up for the tests, including the malformed ones.
+"""
 
 import datetime
 

@@ -1,4 +1,7 @@
-"""Ingesting a download folder and reading manifests written by the jobs."""
+"""Ingesting a download folder and reading manifests written by the jobs.
+
+Files written by hand here are made up for the tests.
+"""
 
 import os
 

@@ -1,4 +1,8 @@
-"""The download folder: metadata JSON, subtitles, catalogue rows, grading and chunks."""
+"""The download folder: metadata JSON, subtitles, catalogue rows, grading and chunks.
+
+Every file content here is made up for the tests, including the deliberately corrupted JSON
+and the invalid UTF-8 bytes.
+"""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,7 @@
-"""Reports with stated error bounds, small examples, and jobs composed of other jobs."""
+"""Reports with stated error bounds, small examples, and jobs composed of other jobs.
+
+The small clips and language scores here are made up for the tests.
+"""
 
 import os
 

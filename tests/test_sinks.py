@@ -1,4 +1,4 @@
-"""CSV and manifest sinks keep values exactly."""
+"""CSV and manifest sinks keep values exactly.  The rows are made up for the tests."""
 
 from trackprep.plans.catalog import CATALOG_SCHEMA
 from trackprep.sources.files import read_csv, write_csv, write_manifest
