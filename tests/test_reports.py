@@ -86,7 +86,8 @@ def test_enrichment_round_resumes_from_saved_stages(spark, sf001, tmp_path):
     saved = read_table(spark, sf001, "title_snapshot").count()
     assert len(first) >= saved
     for stage in ("1_titles", "2_lyrics", "3_tracks", "4_features"):
-        assert os.path.exists(os.path.join(out, stage, "_SUCCESS"))
+        attempts = os.listdir(os.path.join(out, stage))
+        assert len(attempts) == 1 and os.path.exists(os.path.join(out, stage, attempts[0], "_SUCCESS"))
 
 
 def test_funnel_counts_match_the_jobs(spark, sf001, tmp_path):

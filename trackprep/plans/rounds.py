@@ -3,22 +3,43 @@ snapshot so a stopped run resumes at the next stage."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackprep.plans.catalog import build_song_catalog
 from trackprep.plans.enrich import WORK_COLUMNS, attach_features, clean_titles, match_tracks, merge_new_titles
 from trackprep.plans.lyrics import resolve_lyrics
-from trackprep.session import is_complete_table, run_dir
+from trackprep.session import is_complete_table, path_exists, run_dir
 from trackprep.sources.tables import read_table
 
 
-def _stage(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read a finished stage snapshot, or build it, save it and read it back."""
-    if is_complete_table(spark, path):
-        return spark.read.parquet(path)
-    build().select(*WORK_COLUMNS).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _completed_attempt(spark: SparkSession, stage: str) -> str | None:
+    """A finished attempt folder of ``stage`` (one holding the job-success marker), if any."""
+    if not path_exists(spark, stage):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(stage)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(root):
+        attempt = status.getPath().toString()
+        if status.isDirectory() and is_complete_table(spark, attempt):
+            return attempt
+    return None
+
+
+def _stage(spark: SparkSession, stage: str, build) -> DataFrame:
+    """Read a finished attempt of a stage, or build the stage into a new attempt folder.
+
+    An interrupted attempt is left where it is (never removed or overwritten); the next run
+    writes a fresh attempt beside it.
+    """
+    done = _completed_attempt(spark, stage)
+    if done is None:
+        done = f"{stage}/attempt-{uuid.uuid4().hex[:12]}"
+        build().select(*WORK_COLUMNS).write.parquet(done)
+    return spark.read.parquet(done)
 
 
 def enrich_work_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None, preset: str = "A") -> DataFrame:
