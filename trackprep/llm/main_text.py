@@ -61,6 +61,15 @@ LABELLED = np.array(
         (2, 0, 25, 1.0, 30, 0.1, 20, 0.0, 1),
         (2, 0, 2, 1.0, 3, 1.0, 3, 1.0, 1),
         (2, 0, 14, 0.4, 0, 0.0, 6, 0.0, 1),
+        (2, 0, 9, 0.0, 40, 0.0, 2, 0.0, 1),
+        (2, 0, 5, 0.0, 12, 0.0, 0, 0.0, 1),
+        (2, 0, 12, 0.0, 30, 0.0, 3, 1.0, 1),
+        (2, 0, 1, 0.0, 1, 0.0, 1, 0.0, 1),
+        (2, 0, 3, 0.3, 2, 1.0, 1, 0.0, 1),
+        (2, 0, 10, 0.0, 2, 1.0, 0, 0.0, 1),
+        (2, 0, 4, 0.0, 0, 0.0, 0, 0.0, 1),
+        (2, 0, 40, 0.0, 3, 0.0, 0, 0.0, 1),
+        (2, 0, 70, 0.0, 1, 1.0, 0, 0.0, 1),
         (2, 1, 12, 0.0, 60, 0.0, 10, 0.0, 0),
         (2, 1, 45, 0.0, 50, 0.0, 40, 0.0, 0),
         (2, 1, 2, 1.0, 30, 0.0, 2, 1.0, 0),
@@ -72,6 +81,12 @@ LABELLED = np.array(
         (1, 0, 6, 0.0, 50, 0.0, 55, 0.0, 1),
         (1, 0, 4, 0.0, 30, 0.0, 42, 0.1, 1),
         (1, 0, 8, 0.0, 2, 1.0, 48, 0.0, 1),
+        (1, 0, 60, 0.0, 40, 0.0, 3, 1.0, 1),
+        (1, 0, 45, 0.0, 8, 0.0, 0, 0.0, 1),
+        (1, 0, 33, 0.0, 20, 0.0, 5, 0.0, 1),
+        (1, 0, 80, 0.1, 50, 0.0, 2, 1.0, 1),
+        (1, 0, 20, 0.0, 24, 0.0, 4, 0.0, 1),
+        (1, 0, 3, 0.0, 2, 1.0, 24, 0.0, 1),
         (1, 0, 2, 1.0, 2, 1.0, 2, 1.0, 0),
         (1, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0),
         (1, 0, 40, 0.9, 3, 1.0, 20, 0.9, 0),
@@ -85,6 +100,8 @@ LABELLED = np.array(
         (0, 0, 60, 0.0, 45, 0.0, 50, 0.0, 0),
         (0, 0, 9, 0.0, 2, 1.0, 70, 0.0, 0),
         (0, 0, 2, 1.0, 2, 1.0, 2, 1.0, 0),
+        (0, 0, 24, 0.0, 10, 0.0, 12, 0.0, 0),
+        (0, 0, 35, 0.0, 3, 0.0, 35, 0.0, 0),
         (0, 0, 15, 0.1, 80, 0.0, 0, 0.0, 0),
         (0, 1, 12, 0.0, 2, 1.0, 14, 0.0, 0),
         (0, 1, 40, 0.1, 60, 0.0, 2, 1.0, 0),
