@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackprep.sources.tables import table_path
 
@@ -18,3 +19,12 @@ SCHEMAS = {
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One corpus table of ``tables_dir``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def one_text_each(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with one row per ``doc_id``: the first of its texts in sort order.  Rows
+    without ``doc_id`` are left out."""
+    docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs
+    return docs.groupBy("doc_id").agg(F.min("text").alias("text"))
