@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +30,13 @@ def one_text_each(docs: DataFrame) -> DataFrame:
     if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
         return docs
     return docs.groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It does so when their plans are collected as garbage, which a driver with free memory may put off
+    until the executors' disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackprep.llm.corpus import one_text_each, read_corpus
+from trackprep.llm.corpus import free_shuffles, one_text_each, read_corpus
 from trackprep.session import materialise, run_dir, ship_package
 
 LENGTH = 50
@@ -216,6 +216,7 @@ def remove_repeats(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
     docs = one_text_each(docs)
     ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     ranges = materialise(ranges, f"{out_dir or run_dir(spark, 'repeated-text')}/ranges")
+    free_shuffles(spark)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
