@@ -200,9 +200,10 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array(c) for c in _string_repeats(held)], names)
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_ranges(docs: DataFrame, out_dir: str) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of byte ranges that repeat earlier documents.  They may overlap."""
-    keys = shared_keys(docs).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+    keys = materialise(shared_keys(docs), f"{out_dir}/keys").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+    free_shuffles(docs.sparkSession)
     pieces = keyed_pieces(docs.join(keys, "doc_id")).repartition("key")
     first = F.min("doc_id").over(Window.partitionBy("key", "piece"))
     pieces = pieces.withColumn("first", first).sortWithinPartitions("key", "piece")
@@ -213,9 +214,9 @@ def remove_repeats(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
     """``doc_id``, the bytes ``kept``, and ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs)."""
     spark = docs.sparkSession
     ship_package(spark)
-    docs = one_text_each(docs)
-    ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    ranges = materialise(ranges, f"{out_dir or run_dir(spark, 'repeated-text')}/ranges")
+    docs, out_dir = one_text_each(docs), out_dir or run_dir(spark, "repeated-text")
+    ranges = repeated_ranges(docs, out_dir).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = materialise(ranges, f"{out_dir}/ranges")
     free_shuffles(spark)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,15 +57,16 @@ class _WordIds(dict):
 
     letters_then_marks = re.compile(r"([^\W\d_]+)([.,;:!?*#$%&|]{1,8})")
 
-    def __init__(self, tokenizer, prefix: str):
+    def __init__(self, tokenizer, prefix: str, kind: str):
         super().__init__()
+        self.kind = kind
         self.tokenizer, self.model, self.prefix, self.older = tokenizer, tokenizer.model, prefix, {}
         self.letters = _byte_letters()
         self.spelt_prefix = prefix.translate(self.letters)
         self.marks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         packed = self.older.get(word)
@@ -87,7 +88,7 @@ class _WordIds(dict):
             return self.encode(self.prefix + word)
         spelt = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
         ids = [token.id for token in self.model.tokenize(self.spelt_prefix + spelt)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return struct.pack(f"<{len(ids)}{'H' if self.kind == '<u2' else 'I'}", *ids)
 
 
 class TextEncoder:
@@ -104,7 +105,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # control strings inside a text are plain text
-        self.first, self.later = _WordIds(self.tokenizer, ""), _WordIds(self.tokenizer, " ")
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.first, self.later = (_WordIds(self.tokenizer, prefix, self.kind) for prefix in ("", " "))
         self.line_end = self.first.encode("\n")
 
     def __call__(self, text: str) -> bytes:
@@ -124,22 +126,28 @@ def _encoder(tokenizer_file: str) -> TextEncoder:
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of each whole text, end id included.
+    """``doc_id``, ``ids`` of each whole text with the end id, and ``wide``: whether they take 32 bits
+    each (little-endian, unsigned) or 16, which is enough for vocabularies up to 65,536.
 
     ``tokenizer_file`` must be readable under the same path on every worker.
     """
     ship_package(docs.sparkSession)
-    end = np.array([end_id], "<u4").tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
+        end = np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = [(encoder(t.as_py()) if t.is_valid else b"") + end for t in part["text"]]
-                yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                wide = pa.array([encoder.kind == "<u4"] * len(ids))
+                yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary()), wide], ["doc_id", "ids", "wide"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary, wide boolean")
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for ids, wide in zip(batch["ids"], batch["wide"], strict=True):
+        yield np.frombuffer(ids.as_buffer(), "<u4" if wide.as_py() else "<u2")
 
 
 def id_counts(encoded: DataFrame) -> DataFrame:
@@ -148,15 +156,15 @@ def id_counts(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                seen = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+            for ids in _unpacked(batch):
+                seen = np.bincount(ids)
                 if len(seen) > len(total):
                     seen, total = total, seen.astype(np.int64)
                 total[: len(seen)] += seen
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    return encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("ids", "wide").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -267,9 +275,9 @@ def write_token_blocks(encoded: DataFrame, path: str) -> None:
             return pa.RecordBatch.from_pylist([dict(zip(_BLOCKS.names, values, strict=True))], _BLOCKS)
 
         for batch in batches:
-            for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
+            for doc_id, document in zip(batch["doc_id"].to_pylist(), _unpacked(batch), strict=True):
                 doc_ids.append(doc_id)
-                docs.append(np.frombuffer(packed.as_py(), "<u4"))
+                docs.append(document)
                 held += len(docs[-1])
                 if held >= BLOCK_TOKENS:
                     yield block()
