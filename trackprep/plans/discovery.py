@@ -9,7 +9,7 @@ from trackprep.functions import presets
 from trackprep.functions.text import title_key_ascii, title_key_vi, video_id_from_url, watch_url, with_computed
 from trackprep.operators import curate
 from trackprep.plans import media
-from trackprep.session import materialise, run_dir
+from trackprep.session import materialise, path_exists, run_dir
 from trackprep.sources.files import write_manifest
 from trackprep.sources.tables import read_table
 
@@ -94,11 +94,16 @@ def supplement_link_list(
 
     Held IDs come from the links manifest, held keys from downloaded metadata.  Candidates that
     pass the supplement gate are accepted in arrival order, each acceptance holding its ID and
-    key (rejected rows hold nothing).  New URLs are appended to the manifest when there are any.
+    key (rejected rows hold nothing).  URLs of videos that the manifest in ``out_dir`` doesn't list yet
+    are appended to it, so a rerun adds nothing twice.
     """
     out_dir = out_dir or run_dir(spark, "supplement_link_list")
     out = materialise(supplement_links(spark, tables_dir, limits, words), f"{out_dir}/added_table")
-    write_manifest(out, "url", f"{out_dir}/links", order=("source_rank", "pos"), mode="append")
+    new, manifest = out, f"{out_dir}/links"
+    if path_exists(spark, manifest):
+        listed = spark.read.text(manifest).select(video_id_from_url("value").alias("video_id"))
+        new = out.join(listed, "video_id", "left_anti")
+    write_manifest(new, "url", manifest, order=("source_rank", "pos"), mode="append")
     return out
 
 

@@ -30,7 +30,7 @@ def _prefixes(sets: DataFrame, key: str, freq: DataFrame, threshold: float) -> D
     toks = sets.select(key, "n", F.explode("toks").alias("token")).join(freq, "token", "left")
     order = Window.partitionBy(key).orderBy(F.coalesce("df", F.lit(0)), "token")
     ranked = toks.withColumn("_r", F.row_number().over(order))
-    keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
+    keep = F.col("n") - F.ceil(F.round(F.col("n") * F.lit(threshold), 9)) + 1
     return ranked.filter(F.col("_r") <= keep).select(key, "token")
 
 

@@ -12,9 +12,9 @@ from trackprep.functions import replies as R
 from trackprep.functions.text import clean_reply_title, watch_url
 from trackprep.operators import curate
 from trackprep.plans.discovery import _supplement_candidates, known_ids, known_keys
-from trackprep.session import cut_lineage, is_complete_table, path_exists, run_dir
+from trackprep.session import cut_lineage, is_complete_table, run_dir
 from trackprep.sources.tables import SCHEMAS, stream_table
-from trackprep.streaming.sinks import batch_path, has_batches, latest_per_key, read_batches, run_available, write_batch
+from trackprep.streaming.sinks import batch_path, latest_per_key, read_batches, run_available, write_batch
 
 ACCEPTED_SCHEMA = "video_id STRING, title_key STRING, source_rank BIGINT, pos BIGINT"
 
@@ -25,12 +25,12 @@ def _bucket(c: str, buckets: int):
 
 def _held(spark: SparkSession, start: str, accepted: str, column: str, bucket_col: str, batch_id: int, wanted: list[int]):
     """Held values of ``column`` in the given buckets: the start state plus rows accepted in
-    earlier batches.  Both tables are partitioned by bucket, so other buckets are not read."""
-    held = spark.read.parquet(start).filter(F.col("bucket").isin(wanted)).select(column)
-    if has_batches(spark, accepted):
-        earlier = spark.read.parquet(accepted).filter((F.col("batch_id") < batch_id) & F.col(bucket_col).isin(wanted))
-        held = held.unionByName(earlier.select(column))
-    return held
+    earlier batches.  Both tables are partitioned by bucket, so other buckets are not read.  Either
+    may hold nothing yet."""
+    start_rows = spark.read.schema(f"{column} STRING, bucket INT").parquet(start)
+    held = start_rows.filter(F.col("bucket").isin(wanted)).select(column)
+    earlier = read_batches(spark, accepted, f"{column} STRING, {bucket_col} INT", before=batch_id)
+    return held.unionByName(earlier.filter(F.col(bucket_col).isin(wanted)).select(column))
 
 
 def ingest_candidate_stream(
@@ -82,73 +82,59 @@ def ingest_candidate_stream(
 
     stream = stream_table(spark, tables_dir, "listing_entries", files_per_batch)
     run_available(stream.writeStream.foreachBatch(accept), f"{out_dir}/checkpoint")
-    if not has_batches(spark, accepted_table):
-        return spark.createDataFrame([], ACCEPTED_SCHEMA)
-    return spark.read.parquet(accepted_table).select(*ACCEPTED_COLUMNS)
+    return read_batches(spark, accepted_table, ACCEPTED_SCHEMA).select(*ACCEPTED_COLUMNS)
 
 
 ACCEPTED_COLUMNS = ["video_id", "title_key", "source_rank", "pos"]
 
 
-def stream_hourly_listing_counts(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, lateness: str = "30 days"
-) -> DataFrame:
+def stream_hourly_listing_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entries and entries without an ID per UTC clock hour of ``fetched_at`` and source kind.
 
-    Late entries within ``lateness`` of the latest event time still count.  A window is emitted
-    once, when the watermark passes its end (append mode), into its micro-batch's folder; its
-    state is then dropped.  The result is every emitted window plus the windows still open at
-    the last committed batch, read from the stream's state store.
+    Each micro-batch stores its own counts per hour; reading adds them up.  Entries count however
+    late they arrive, and the stream holds no state.
     """
     out_dir = out_dir or run_dir(spark, "stream_hourly_listing_counts")
-    table, checkpoint = f"{out_dir}/counts", f"{out_dir}/checkpoint"
+    table = f"{out_dir}/counts"
     stream = stream_table(spark, tables_dir, "listing_entries")
     no_id = F.col("video_id").isNull() | (F.col("video_id") == "")
-    counts = (
-        stream.withWatermark("fetched_at", lateness)
-        .groupBy(F.window("fetched_at", "1 hour"), "source_kind")
-        .agg(F.count("*").alias("entries"), F.count_if(no_id).alias("null_ids"))
-        .select(F.col("window.start").alias("window_start"), "source_kind", "entries", "null_ids")
-    )
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start"), "source_kind")
+        write_batch(hours.agg(F.count("*").alias("entries"), F.count_if(no_id).alias("null_ids")), table, batch_id)
 
-    run_available(counts.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
-    schema = "window_start TIMESTAMP, source_kind STRING, entries BIGINT, null_ids BIGINT"
-    emitted = read_batches(spark, table, schema).drop("batch_id")
-    if not path_exists(spark, f"{checkpoint}/state"):
-        return emitted
-    state = spark.read.format("statestore").load(checkpoint)
-    still_open = state.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.source_kind").alias("source_kind"),
-        F.col("value").cast("struct<entries: BIGINT, null_ids: BIGINT>").alias("v"),
-    ).select("window_start", "source_kind", "v.entries", "v.null_ids")
-    return emitted.unionByName(still_open)
+    run_available(stream.writeStream.foreachBatch(count), f"{out_dir}/checkpoint")
+    parts = read_batches(spark, table, "window_start TIMESTAMP, source_kind STRING, entries BIGINT, null_ids BIGINT")
+    return parts.groupBy("window_start", "source_kind").agg(
+        F.sum("entries").alias("entries"), F.sum("null_ids").alias("null_ids")
+    )
 
 
 def stream_dedupe_listing_entries(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, state_horizon: str = "30 days"
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Listing rows passed on as they arrive, without exact repeats of rows already passed.
 
-    Repeats share ``fetched_at``, so the dedupe state for a row can expire once the watermark is
-    ``state_horizon`` past it.
+    Repeats are dropped however far apart they arrive: each micro-batch is compared with the rows
+    stored by earlier ones.  Rows are stored by fetch day, and only the days that a batch has
+    are read.
     """
     out_dir = out_dir or run_dir(spark, "stream_dedupe_listing_entries")
-    table = f"{out_dir}/rows"
-    columns = [c.strip().split(" ")[0] for c in SCHEMAS["listing_entries"].split(",")]
+    table, schema = f"{out_dir}/rows", SCHEMAS["listing_entries"]
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     stream = stream_table(spark, tables_dir, "listing_entries")
-    unique = stream.withWatermark("fetched_at", state_horizon).dropDuplicates(columns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-
-    run_available(unique.writeStream.outputMode("append").foreachBatch(write), f"{out_dir}/checkpoint")
-    return read_batches(spark, table, SCHEMAS["listing_entries"]).select(
-        "source_rank", "source_kind", "source_name", "pos", "fetched_at", "video_id", "title", "duration", "view_count", "uploader"
-    )
+        day = F.coalesce(F.date_format("fetched_at", "yyyy-MM-dd"), F.lit("none"))
+        rows = batch.select(*columns, day.alias("day"))
+        days = [r[0] for r in rows.select("day").distinct().collect()]
+        held = read_batches(batch.sparkSession, table, f"{schema}, day STRING", before=batch_id)
+        held = held.filter(F.col("day").isin(days)).select(*columns, "day")
+        new = rows.subtract(held)  # also drops repeats within the batch
+        new.repartition("day").write.mode("overwrite").partitionBy("day").parquet(batch_path(table, batch_id))
+
+    run_available(stream.writeStream.foreachBatch(write), f"{out_dir}/checkpoint")
+    return read_batches(spark, table, schema).select(*columns)
 
 
 def stream_latest_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
