@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
-import xxhash
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -17,20 +19,33 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hashes = _WordHashes()
-
-
-def shingles(text: str | None, size: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of the text's runs of ``size`` words, in lower case as far as ASCII goes.
-    A text with fewer words gives one run of them all, one without words none."""
-    words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
-    return np.unique(run_hashes(hashes, min(size, len(words)))) if words else hashes
+def word_hashes(texts: Iterable[str | None]) -> list[np.ndarray]:
+    """A hash of each word of each text, in lower case as far as ASCII goes: a polynomial of its bytes."""
+    data = [(text or "").encode().lower() + b" " for text in texts]
+    ends = np.cumsum([len(text) for text in data])
+    data = np.frombuffer(b"".join(data), np.uint8)
+    inside = ~_SPACE[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    if len(inside) and inside[0]:
+        edges = np.append(0, edges)
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return [np.zeros(0, np.uint64) for _ in ends]
+    powers = np.cumprod(np.full(lengths.max(), _FACTOR))
+    firsts = np.cumsum(lengths) - lengths
+    letters = data[inside]
+    place = np.arange(len(letters)) - np.repeat(firsts, lengths)
+    words = np.add.reduceat(powers[place] * (letters + np.uint64(1)), firsts)
+    return np.split(words, np.searchsorted(starts, ends[:-1]))
+
+
+def shingle_sets(texts: Iterable[str | None], size: int = 5) -> list[np.ndarray]:
+    """Per text the sorted distinct hashes of its runs of ``size`` words, in lower case as far as ASCII
+    goes.  A text with fewer words gives one run of them all, one without words none."""
+    sets = []
+    for words in word_hashes(texts):
+        found = np.sort(run_hashes(words, min(size, len(words)))) if len(words) else words
+        fresh = np.ones(len(found), bool)
+        np.not_equal(found[1:], found[:-1], out=fresh[1:])
+        sets.append(found[fresh])
+    return sets
