@@ -156,11 +156,10 @@ def id_counts(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in _unpacked(batch):
-                seen = np.bincount(ids)
-                if len(seen) > len(total):
-                    seen, total = total, seen.astype(np.int64)
-                total[: len(seen)] += seen
+            seen = np.bincount(np.concatenate([total[:0], *_unpacked(batch)]))
+            if len(seen) > len(total):
+                seen, total = total, seen
+            total[: len(seen)] += seen
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
