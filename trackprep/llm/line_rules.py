@@ -1,15 +1,15 @@
 """Quality rules for texts, the main one being how often a line occurs across documents.
 
 A short line that many different texts of one host share is boilerplate (menus, notices, licence
-lines).  Such lines don't count as content, and a document is rejected when too little else is
-left of it.  Copies of one text count once, so a page that was crawled a thousand times doesn't
+lines).  Such lines are removed, and a document is rejected when too little else is left of it.  Copies of one text count once, so a page that was crawled a thousand times doesn't
 turn its own lines into boilerplate; long lines never count, as repeated passages are a matter for
 deduplication.
 
 Beside that, a document fails on its own when it is very short or mostly repeats itself.
 
 Null and empty texts have no words and fail.  Rows without a host share one.  Repeated rows are
-judged alike; rows that share a ``doc_id`` are judged each by its own text.
+judged alike; rows that share a ``doc_id`` are judged each by its own text.  The measures are those
+of the text as it came.
 """
 
 from __future__ import annotations
@@ -99,14 +99,14 @@ def with_measures(docs: DataFrame, min_words: int = 20, max_repeated: int = 30)
     return found.withColumn("base_failed", (F.col("n_words") < min_words) | repeats).drop("_words", "_lines")
 
 
-def depleted_texts(
+def boilerplate_places(
     docs: DataFrame, host: str = "source", max_texts: int = 20, max_line_chars: int = 80, min_left: float = 0.5
 ) -> DataFrame:
-    """``doc_id`` and ``text_hash`` of documents that lose too much to boilerplate.
+    """``doc_id`` and ``text_hash`` of documents with boilerplate, the ``places`` of those lines in order
+    (from 0), and ``depleted``: whether less than ``min_left`` of the characters are outside them.
 
     A line of up to ``max_line_chars`` characters is boilerplate when more than ``max_texts``
-    different texts of its host have it, in whatever case and spacing.  A document is depleted when
-    less than ``min_left`` of its characters are outside such lines.
+    different texts of its host have it, in whatever case and spacing.
     """
     lines = docs.select(
         "doc_id",
@@ -120,31 +120,55 @@ def depleted_texts(
     lines = lines.withColumn("line_chars", F.length("line")).withColumn("line", F.xxhash64(plain))
     texts = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").count()
     boilerplate = texts.filter(F.col("count") > max_texts).select("host", "line")
-    document = ["doc_id", "text_hash", "chars"]
-    removed = lines.join(boilerplate, ["host", "line"]).groupBy(*document, "at").agg(F.first("line_chars").alias("n"))
-    removed = removed.groupBy(document).agg(F.sum("n").alias("removed"))
-    return removed.filter(F.col("chars") - F.col("removed") < min_left * F.col("chars")).select("doc_id", "text_hash")
+    found = lines.join(boilerplate, ["host", "line"]).groupBy("doc_id", "text_hash", "chars")
+    found = found.agg(F.array_sort(F.collect_set(F.struct("at", "line_chars"))).alias("gone"))  # once for repeated rows
+    left = F.col("chars") - F.aggregate("gone", F.lit(0), lambda total, line: total + line["line_chars"])
+    return found.select(
+        "doc_id", "text_hash", F.col("gone.at").alias("places"), (left < min_left * F.col("chars")).alias("depleted")
+    )
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """``text`` without its lines at ``places``, which are in order; as it is where they are null."""
+
+    def kept(lines: Column) -> Column:
+        def before(end: Column, n: Column) -> Column:
+            start = F.when(n > 0, F.get(places, n - 1) + 1).otherwise(0)
+            return F.slice(lines, start + 1, end - start)
+
+        return F.array_join(F.flatten(F.transform(F.concat(places, F.array(F.size(lines))), before)), "\n")
+
+    # a one-element array binds the lines to a name, so the text is split once
+    return F.when(places.isNull(), text).otherwise(F.get(F.transform(F.array(F.split(text, "\n")), kept), F.lit(0)))
+
+
+def _cleaned(measured: DataFrame, docs: DataFrame) -> DataFrame:
+    """``measured`` with its ``text`` rid of boilerplate, and ``kept``: whether it passes every rule."""
+    found = boilerplate_places(docs).withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    kept = ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False))
+    cleaned = measured.join(found, same, "left").withColumn("kept", kept)
+    return cleaned.withColumn("text", without_lines(F.col("text"), F.col("places"))).drop(*found.columns)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass every rule, with all their columns."""
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    passed = with_measures(rows).filter(~F.col("base_failed"))
-    bad = depleted_texts(docs).toDF("bad_id", "bad_hash")
-    same = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.col("text_hash") == F.col("bad_hash"))
-    return passed.join(bad, same, "left_anti").select("row.*")
+    """The rows of ``docs`` that pass every rule, with all their columns.  Their ``text`` has no
+    boilerplate lines any more, and ``n_chars``, if there, is its new length."""
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("row")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), others)
+    passed = with_measures(rows).filter(~F.col("base_failed")).select("doc_id", "text", "text_hash", "row", "base_failed")
+    good = _cleaned(passed, docs).filter("kept")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return good.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """The measures of every document, and ``kept``: whether it passes every rule."""
-    measured = with_measures(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))).drop("text")
-    bad = depleted_texts(docs).toDF("bad_id", "bad_hash")
-    same = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.col("text_hash") == F.col("bad_hash"))
-    judged = measured.join(bad, same, "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("bad_hash").isNull())
+    """The measures of every document, its ``text`` without boilerplate lines, and ``kept``: whether it
+    passes every rule."""
+    return _cleaned(with_measures(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))), docs)
 
 
 def judge_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure and judge every document of ``documents``; its ``source`` is the host."""
-    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judge_documents(read_corpus(spark, tables_dir, "documents")).select(columns)
+    """Measure, clean and judge every document of ``documents``; its ``source`` is the host."""
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judge_documents(read_corpus(spark, tables_dir, "documents")).select("doc_id", *measures, "kept", "text")
