@@ -98,7 +98,7 @@ class TextEncoder:
     words can be encoded apart and remembered.  Texts with runs of white space are encoded whole.
     """
 
-    _whole = re.compile(r"\s[ \n]")
+    _whole = re.compile(r"\s\s")
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
