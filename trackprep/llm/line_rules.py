@@ -1,9 +1,8 @@
 """Quality rules for texts, the main one being how often a line occurs across documents.
 
-A short line that many different texts of one host share is boilerplate (menus, notices, licence
-lines).  Such lines are removed, and a document is rejected when too little else is left of it.  Copies of one text count once, so a page that was crawled a thousand times doesn't
-turn its own lines into boilerplate; long lines never count, as repeated passages are a matter for
-deduplication.
+A line that many different texts of one host share is boilerplate (menus, notices, licence terms),
+however long it is.  Such lines are removed, and a document is rejected when too little else is left of it.  Copies of one text count once, so a page that was crawled a thousand times doesn't
+turn its own lines into boilerplate; near copies are different texts.
 
 Beside that, a document fails on its own when it is very short or mostly repeats itself.
 
@@ -99,14 +98,12 @@ def with_measures(docs: DataFrame, min_words: int = 20, max_repeated: int = 30)
     return found.withColumn("base_failed", (F.col("n_words") < min_words) | repeats).drop("_words", "_lines")
 
 
-def boilerplate_places(
-    docs: DataFrame, host: str = "source", max_texts: int = 20, max_line_chars: int = 80, min_left: float = 0.5
-) -> DataFrame:
+def boilerplate_places(docs: DataFrame, host: str = "source", max_texts: int = 20, min_left: float = 0.5) -> DataFrame:
     """``doc_id`` and ``text_hash`` of documents with boilerplate, the ``places`` of those lines in order
     (from 0), and ``depleted``: whether less than ``min_left`` of the characters are outside them.
 
-    A line of up to ``max_line_chars`` characters is boilerplate when more than ``max_texts``
-    different texts of its host have it, in whatever case and spacing.
+    A line is boilerplate when more than ``max_texts`` different texts of its host have it, in
+    whatever case and spacing.
     """
     lines = docs.select(
         "doc_id",
@@ -115,7 +112,7 @@ def boilerplate_places(
         F.length("text").alias("chars"),
         F.posexplode(F.split("text", "\n")).alias("at", "line"),
     )
-    lines = lines.filter((F.length("line") <= max_line_chars) & F.col("line").rlike(f"[^{SPACE}]"))
+    lines = lines.filter(F.col("line").rlike(f"[^{SPACE}]"))
     plain = F.lower(F.trim(F.regexp_replace("line", f"[{SPACE}]+", " ")))
     lines = lines.withColumn("line_chars", F.length("line")).withColumn("line", F.xxhash64(plain))
     texts = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").count()
