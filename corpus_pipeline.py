@@ -33,8 +33,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the sources have their target weights."""
-    return source_mix.mix_sources(docs).select("row.*")
+    """Repeat documents until languages and sources have their target shares, as far as their texts go."""
+    targets = source_mix.target_table(spark, source_mix.TARGETS)
+    return source_mix.mix_sources(docs, targets=targets).select("row.*")
 
 
 def write_token_file(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

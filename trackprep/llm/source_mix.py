@@ -1,6 +1,7 @@
 """Mixes sources to target weights along a tree of domain, language and source.
 
-Every node shares its token budget among its children by weight.  A child can't take more than its
+Every node shares its token budget among its children by their target shares; children without a
+target split what the others leave by size.  A child can't take more than its
 texts give in ``max_epochs`` passes; what it leaves goes to its siblings, and only what all of
 them together can't take counts against their parent, whose own siblings then get it.
 
@@ -15,6 +16,8 @@ texts fall next to each other in the order.  An empty table gives an empty mix.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,13 @@ from trackprep.session import materialise, run_dir
 TREE = ("domain", "lang", "source")
 #: A source's random order is cut into 2 ** SLICE_BITS slices, so that only one has to be sorted.
 SLICE_BITS = 12
+#: Share of a domain, a language or a source in the tokens of the node above it.
+TARGETS = (
+    ("src", "en", None, 0.42),
+    ("src", "es", None, 0.3),
+    ("src", "de", None, 0.16),
+    ("src", "de", "src7", 0.25),
+)
 
 
 def with_tree(docs: DataFrame) -> DataFrame:
@@ -40,6 +50,13 @@ def with_tree(docs: DataFrame) -> DataFrame:
     )
 
 
+def target_table(spark: SparkSession, targets: Iterable[tuple[str, str | None, str | None, float]]) -> DataFrame:
+    """``targets`` as a table of ``domain``, ``lang``, ``source`` and ``share``."""
+    rows = [F.struct(*(F.lit(v).alias(name) for name, v in zip((*TREE, "share"), row, strict=True))) for row in targets]
+    kind = "array<struct<domain: string, lang: string, source: string, share: double>>"
+    return spark.range(1).select(F.inline(F.array(*rows).cast(kind)))
+
+
 def _shared(nodes: DataFrame, parent: list[str]) -> DataFrame:
     """Add ``budget``: what each node gets of its parent's ``room``, at most its ``most``."""
     siblings = Window.partitionBy(parent)
@@ -54,12 +71,18 @@ def _shared(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def plan_budgets(
-    sizes: DataFrame, exponent: float = 0.9, max_epochs: int = 4, budget: float | None = None
+    sizes: DataFrame,
+    targets: DataFrame | None = None,
+    exponent: float = 0.9,
+    max_epochs: int = 4,
+    budget: float | None = None,
 ) -> DataFrame:
     """The token ``budget`` of each source of ``sizes`` (the tree's columns and ``tokens``).
 
-    A node weighs its tokens to the power ``exponent``: below 1, small ones gain.  Without
-    ``budget`` it is the least that uses every document once.
+    ``targets`` has a ``share`` of the parent's tokens for any node of the tree; ``source``, or
+    ``lang`` and ``source``, are null for the nodes above.  Siblings without a target split the rest
+    by their tokens to the power ``exponent``: below 1, small ones gain.  Without ``budget`` it is the
+    least that uses every document once.
     """
     nodes = sizes.filter("tokens > 0")
     shares = F.lit(1.0)
@@ -67,8 +90,20 @@ def plan_budgets(
         own, parent = list(TREE[:depth]), list(TREE[: depth - 1])
         tokens = F.sum("tokens").over(Window.partitionBy(own))
         one_each = F.row_number().over(Window.partitionBy(own).orderBy(*TREE)) == 1
-        nodes = nodes.withColumn(f"weight{depth}", F.pow(tokens, F.lit(exponent)))
-        nodes = nodes.withColumn("first", F.when(one_each, F.col(f"weight{depth}")))
+        nodes = nodes.withColumn("size", F.pow(tokens, F.lit(exponent))).withColumn("first", one_each)
+        given = F.lit(None).cast("double")
+        if targets is not None:
+            of_level = F.col(own[-1]).isNotNull()
+            for below in TREE[depth:]:
+                of_level &= F.col(below).isNull()
+            nodes = nodes.join(targets.filter(of_level).groupBy(own).agg(F.max("share").alias("given")), own, "left")
+            given = F.col("given")
+        siblings = Window.partitionBy(parent)
+        taken = F.coalesce(F.sum(F.when(F.col("first"), given)).over(siblings), F.lit(0.0))
+        others = F.sum(F.when(F.col("first") & given.isNull(), F.col("size"))).over(siblings)
+        rest = F.greatest(1 - taken, F.lit(1e-9)) * F.col("size") / others
+        nodes = nodes.withColumn(f"weight{depth}", F.coalesce(given, rest)).drop("given", "size")
+        nodes = nodes.withColumn("first", F.when(F.col("first"), F.col(f"weight{depth}")))
         share = F.col(f"weight{depth}") / F.sum("first").over(Window.partitionBy(parent))
         nodes = nodes.withColumn(f"share{depth}", share)
         shares = shares * F.col(f"share{depth}")
@@ -127,6 +162,6 @@ def mix_sources(docs: DataFrame, seed: int = 0, out_dir: str | None = None, **pl
 
 
 def mix_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mix all of ``documents``: which document is read in which epoch."""
-    mixed = mix_sources(read_corpus(spark, tables_dir, "documents"))
+    """Mix all of ``documents`` to ``TARGETS``: which document is read in which epoch."""
+    mixed = mix_sources(read_corpus(spark, tables_dir, "documents"), targets=target_table(spark, TARGETS))
     return mixed.select(F.col("row.doc_id").alias("doc_id"), *TREE, "epoch", "tokens", "taken")
