@@ -8,8 +8,10 @@ change is a word put in, left out or replaced.  Case and punctuation don't count
 The items are sent to the workers in blocks of ``BLOCK_ITEMS``, with one pass over the texts for
 each block, so any number of them is searched with bounded memory.
 
-Null and empty texts hold nothing.  Items under ``MIN_WORDS`` words, null ones too, are left out,
-as phrases that short occur in clean texts.  Repeated items and rows are each reported; an item
+Items under ``FUZZY_WORDS`` words must occur unchanged, as phrases like them occur in clean texts.  In
+scripts without spaces, such as Chinese or Thai, every character is a word.
+
+Null and empty texts hold nothing, and items without a word are nowhere.  Repeated items and rows are each reported; an item
 that occurs several times in a text is reported once, at its best match.
 """
 
@@ -24,20 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackprep.llm.corpus import read_corpus
-from trackprep.llm.word_runs import run_hashes
+from trackprep.llm.word_runs import run_hashes, spaced
 from trackprep.session import ship_package
 
 ERROR_RATE = 0.15
-MIN_WORDS = 8
+FUZZY_WORDS = 8
 BLOCK_ITEMS = 5_000
 #: Words handled at once by the vectorised search.
 SLICE_WORDS = 1 << 20
-MARKS = str.maketrans(dict.fromkeys(".,;:!?\"'()[]{}<>«»“”„‘’…*#|", " "))
+MARKS = str.maketrans(dict.fromkeys(".,;:!?\"'()[]{}<>«»“”„‘’…*#|。、，．！？：；「」『』（）【】《》・", " "))
 _RESULT = "doc_id long, item_id long, distance int, start int, end int"
 
 
 def plain_words(text: str | None) -> list[str]:
-    return (text or "").lower().translate(MARKS).split()
+    return spaced((text or "").lower().translate(MARKS)).split()
 
 
 def best_match(item: list[int], text: list[int]) -> tuple[int, int]:
@@ -68,9 +70,9 @@ class ItemIndex:
         self.items, pieces = [], {}
         for item_id, text in items:
             words = [self.ids.setdefault(word, len(self.ids) + 1) for word in plain_words(text)]
-            if len(words) < MIN_WORDS:
+            if not words:
                 continue
-            errors = int(len(words) * ERROR_RATE)
+            errors = int(len(words) * ERROR_RATE) if len(words) >= FUZZY_WORDS else 0
             cuts = [len(words) * n // (errors + 1) for n in range(errors + 2)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 key = int(run_hashes(np.array(words[start:end], np.uint64), end - start)[0])
@@ -96,6 +98,8 @@ class ItemIndex:
                 spots.update((text, item, at - start) for item, start in found[int(hashes[at])])
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for text, item, at in sorted(spots):
+            if best.get((text, item), (1,))[0] == 0:
+                continue  # the first exact match is the best
             _, wanted, errors = self.items[item]
             first = int(ends[text]) - len(texts[text])
             start = max(at - errors, first)

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 import numpy as np
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese, Japanese.
+_SPACELESS = re.compile(
+    "([฀-໿က-႟ក-៿々-〇぀-ヿ㐀-鿿豈-﫿"
+    "\U00020000-\U0003ffff])"
+)
+
+
+def spaced(text: str) -> str:
+    """``text`` with spaces around each character of scripts without spaces, so that it splits into words."""
+    return text if text.isascii() else _SPACELESS.sub(r" \1 ", text)
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
