@@ -1,7 +1,7 @@
 """Scores the quality of texts by the votes of similar labelled texts.
 
 A text is described by the shapes of its words (``Word,`` has the shape ``Aa,``) and by how often
-a word repeats the one before.  Weighted by how rare they are, these terms span a space of a few
+a word repeats the one before.  In scripts without spaces every character is a word.  Weighted by how rare they are, these terms span a space of a few
 latent dimensions, found by singular value decomposition of a labelled sample.  Each text is
 compared by cosine with all labelled texts, in blocks, and the ``NEIGHBOURS`` nearest vote with
 their similarity as weight.
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackprep.llm.corpus import read_corpus
+from trackprep.llm.word_runs import spaced
 from trackprep.session import ship_package
 
 PER_LABEL = 2_000
@@ -33,6 +34,16 @@ DIMENSIONS = 32
 NEIGHBOURS = 15
 #: Texts compared with the sample at once.
 BLOCK = 512
+#: Longer words count as several, so that each part of an unspaced string has its weight.
+PIECE = 40
+
+
+def _words(text: str | None) -> list[str]:
+    """The words of ``text``, long ones in pieces."""
+    words = spaced(text or "").split()
+    if max(map(len, words), default=0) <= PIECE:
+        return words
+    return [word[at : at + PIECE] for word in words for at in range(0, len(word), PIECE)]
 
 
 class _Shapes(dict):
@@ -43,7 +54,7 @@ class _Shapes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > 300_000:
             self.clear()
-        letters = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:40])
+        letters = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
         shape = self.runs.sub(lambda run: run[0][0], letters)
         self[word] = number = 1 + crc32(shape.encode()) % (TERMS - 1)
         return number
@@ -56,7 +67,7 @@ def term_weights(texts: list[str | None]) -> np.ndarray:
     """One row per text: the root of each term's share among the words."""
     out = np.zeros((len(texts), TERMS), np.float32)
     for n, text in enumerate(texts):
-        words = (text or "").split()
+        words = _words(text)
         if words:
             out[n] = np.bincount(np.fromiter(map(_shapes.__getitem__, words), np.int64, len(words)), minlength=TERMS)
             out[n, 0] = sum(map(eq, words, words[1:]))
