@@ -1,7 +1,7 @@
 """Scores the quality of texts by the votes of similar labelled texts.
 
-A text is described by the shapes of its words (``Word,`` has the shape ``Aa,``) and by how often
-a word repeats the one before.  In scripts without spaces every character is a word.  Weighted by how rare they are, these terms span a space of a few
+A text is described by its words, by their shapes (``Word,`` has the shape ``Aa,``) and by how often a
+word repeats the one before.  In scripts without spaces every character is a word.  Weighted by how rare they are, these terms span a space of a few
 latent dimensions, found by singular value decomposition of a labelled sample.  Each text is
 compared by cosine with all labelled texts, in blocks, and the ``NEIGHBOURS`` nearest vote with
 their similarity as weight.
@@ -29,7 +29,9 @@ from trackprep.llm.word_runs import spaced
 from trackprep.session import ship_package
 
 PER_LABEL = 2_000
-TERMS = 1_024
+#: Terms for shapes, then for the words themselves, both by checksum.
+SHAPES, WORDS = 1_024, 4_096
+TERMS = SHAPES + WORDS
 DIMENSIONS = 32
 NEIGHBOURS = 15
 #: Texts compared with the sample at once.
@@ -46,21 +48,25 @@ def _words(text: str | None) -> list[str]:
     return [word[at : at + PIECE] for word in words for at in range(0, len(word), PIECE)]
 
 
-class _Shapes(dict):
-    """The number of each word's shape, remembered for words seen before."""
+class _Terms(dict):
+    """The two terms of each word, as one number: its shape times ``WORDS``, and the word without marks.
+    Remembered for words seen before."""
 
     runs = re.compile(r"([^\W\d_])\1+|(\d)\d+|([^\w\s])\3+")
+    marks = re.compile(r"^\W+|\W+$")
 
     def __missing__(self, word: str) -> int:
         if len(self) > 300_000:
             self.clear()
         letters = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
         shape = self.runs.sub(lambda run: run[0][0], letters)
-        self[word] = number = 1 + crc32(shape.encode()) % (TERMS - 1)
+        name = self.marks.sub("", word.lower())
+        number = (1 + crc32(shape.encode()) % (SHAPES - 1)) * WORDS + crc32(name.encode()) % WORDS
+        self[word] = number
         return number
 
 
-_shapes = _Shapes()
+_terms = _Terms()
 
 
 def term_weights(texts: list[str | None]) -> np.ndarray:
@@ -69,20 +75,30 @@ def term_weights(texts: list[str | None]) -> np.ndarray:
     for n, text in enumerate(texts):
         words = _words(text)
         if words:
-            out[n] = np.bincount(np.fromiter(map(_shapes.__getitem__, words), np.int64, len(words)), minlength=TERMS)
+            shapes, names = np.divmod(np.fromiter(map(_terms.__getitem__, words), np.int64, len(words)), WORDS)
+            out[n, :SHAPES] = np.bincount(shapes, minlength=SHAPES)
+            out[n, SHAPES:] = np.bincount(names, minlength=WORDS)
             out[n, 0] = sum(map(eq, words, words[1:]))
             out[n] /= len(words)
     return np.sqrt(out)
 
 
+def main_axes(rows: np.ndarray, rounds: int = 8) -> np.ndarray:
+    """The ``DIMENSIONS`` main right singular vectors of ``rows``, by subspace iteration."""
+    axes = np.random.default_rng(0).standard_normal((rows.shape[1], 2 * DIMENSIONS), np.float32)
+    for _ in range(rounds):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turn = np.linalg.svd(rows @ axes, full_matrices=False)
+    return np.ascontiguousarray(axes @ turn[:DIMENSIONS].T)
+
+
 class Voters:
     """The labelled texts in their latent space."""
 
     def __init__(self, weights: np.ndarray, labels: np.ndarray):
         self.labels = labels.astype(np.float32)
         self.rarity = np.log((1 + len(weights)) / (1 + (weights > 0).sum(0))).astype(np.float32) + 1
-        _, _, axes = np.linalg.svd(weights * self.rarity, full_matrices=False)
-        self.axes = np.ascontiguousarray(axes[:DIMENSIONS].T)
+        self.axes = main_axes(weights * self.rarity)
         self.vectors = self.place(weights)
 
     def place(self, weights: np.ndarray) -> np.ndarray:
