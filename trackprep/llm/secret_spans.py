@@ -1,7 +1,7 @@
 """Finds credentials in texts: known shapes first, then strings too random to be language.
 
 Known shapes are assignments to secret-looking names, cloud access keys and long hexadecimal
-strings.  Beyond them, candidate strings of letters and digits are measured by the Shannon entropy
+strings.  Beyond them, strings of letters and digits or of both cases are measured by the Shannon entropy
 of every window of ``WINDOW`` characters.  The counts behind it change by one character in and
 one out per step.  Each character class has its own threshold, as hexadecimal strings can't be as
 random as those of all letters.  Identifiers and placeholders of common harmless forms are let off.
@@ -34,10 +34,16 @@ KNOWN = (
 WINDOW = 20
 #: Character class, its characters, and the bits per character from which a window is random.
 CLASSES = (("hexadecimal", "0-9a-fA-F", 3.0), ("base64", "A-Za-z0-9+/_=-", 3.8))
-#: Strings with digits and letters that are no secrets: UUIDs, dates and versions, words joined by
-#: marks, and placeholders.
+#: Words as in names like ``readHTTPReplyOf``: lower case of three letters or more, short ones with a
+#: vowel, and capitals.  Six consonants of one case in a row are no word.
+WORDS = (
+    r"(?!.*(?:[b-df-hj-np-tv-xz]{6}|[B-DF-HJ-NP-TV-XZ]{6}))"
+    r"(?:[A-Z]?[a-z]{3,}+|(?:[A-Z]?(?:[aeiouy][a-z]?|[a-z][aeiouy])|[AEIOU][a-z]{1,2})(?![a-z])"
+    r"|[A-Z]{2,}(?![a-z])|[AI](?=[A-Z])|[-_/=+]++)*+"
+)
+#: Strings that are no secrets: UUIDs, dates and versions, words with a short number, and placeholders.
 HARMLESS = (
-    r"(?i)^([0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|v?[0-9]+([-_/][0-9a-z]{1,4})+|[a-z]*([-_/=+][a-z]*)*[0-9]{0,4}"
+    rf"(?i)^([0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}|v?[0-9]+([-_/][0-9a-z]{{1,4}})+|(?-i:{WORDS})[0-9]{{0,4}}"
     r"|.*(example|sample|placeholder|x{6}|0{6}|123456).*)$"
 )
 _SPANS = "array<struct<start: int, kind: int, end: int, name: string>>"
@@ -110,7 +116,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: per secret its ``start``, ``kind`` (number), ``end`` and ``name``,
     by start, then kind.  Random strings within a known shape aren't reported again."""
     long_string = rf"[{CLASSES[-1][1]}]"
-    candidate = rf"(?<!{long_string})(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]){long_string}{{{WINDOW},}}"
+    with_digit, both_cases = "(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])", "(?=[A-Z+/_=-]*[a-z])(?=[a-z+/_=-]*[A-Z])"
+    candidate = rf"(?<!{long_string})(?:{with_digit}|{both_cases}){long_string}{{{WINDOW},}}"
     text, nothing = F.coalesce("text", F.lit("")), F.array().cast(_SPANS)
     found = []
     for kind, (name, pattern, group, least) in enumerate(KNOWN):
