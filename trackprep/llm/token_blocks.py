@@ -41,7 +41,7 @@ STRIDE = 256
 REMEMBERED_WORDS = 600_000
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in byte-level vocabularies: visible Latin-1 bytes are
     themselves, the others follow from code point 256 on."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -61,7 +61,7 @@ class _WordIds(dict):
         super().__init__()
         self.kind = kind
         self.tokenizer, self.model, self.prefix, self.older = tokenizer, tokenizer.model, prefix, {}
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.spelt_prefix = prefix.translate(self.letters)
         self.marks: dict[str, bytes] = {}
 
@@ -100,11 +100,11 @@ class TextEncoder:
 
     _whole = re.compile(r"\s\s")
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, control_as_text: bool):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # control strings inside a text are plain text
+        self.tokenizer.encode_special_tokens = control_as_text
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.first, self.later = (_WordIds(self.tokenizer, prefix, self.kind) for prefix in ("", " "))
         self.line_end = self.first.encode("\n")
@@ -120,20 +120,22 @@ class TextEncoder:
 
 
 @lru_cache(1)
-def _encoder(tokenizer_file: str) -> TextEncoder:
+def _encoder(tokenizer_file: str, control_as_text: bool) -> TextEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, control_as_text)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = 0, control_as_text: bool = True) -> DataFrame:
     """``doc_id``, ``ids`` of each whole text with the end id, and ``wide``: whether they take 32 bits
     each (little-endian, unsigned) or 16, which is enough for vocabularies up to 65,536.
 
+    With ``control_as_text``, control strings such as ``<|endoftext|>`` inside a text are spelt like
+    other words, so no text can end a document; without, they become their own ids.
     ``tokenizer_file`` must be readable under the same path on every worker.
     """
     ship_package(docs.sparkSession)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file, control_as_text)
         end = np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -337,19 +339,23 @@ def document_summary(documents: DataFrame) -> DataFrame:
     return documents.select(*columns)
 
 
-def tokenize_documents(docs: DataFrame, tokenizer_file: str, out_dir: str | None = None) -> DataFrame:
+def tokenize_documents(
+    docs: DataFrame, tokenizer_file: str, out_dir: str | None = None, control_as_text: bool = True
+) -> DataFrame:
     """Encode ``docs``, write them as a token file, read it back and describe each document.
 
     The file goes to ``out_dir``, by default a fresh folder under the session's checkpoint folder.
     """
     spark = docs.sparkSession
     out_dir = out_dir or run_dir(spark, "token-blocks")
-    encoded = materialise(encode_texts(docs, tokenizer_file), f"{out_dir}/ids")
+    encoded = materialise(encode_texts(docs, tokenizer_file, control_as_text=control_as_text), f"{out_dir}/ids")
     write_token_blocks(encoded, f"{out_dir}/file")
     return document_summary(read_token_blocks(spark, f"{out_dir}/file"))
 
 
 def tokenize_corpus(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write all of ``documents`` as a token file and report where each document lies in it."""
+    """Write all of ``documents`` as a token file and report where each document lies in it.  Texts are
+    encoded as the tokenizer does by default, control strings included."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return tokenize_documents(read_corpus(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json")
+    docs = read_corpus(spark, tables_dir, "documents")
+    return tokenize_documents(docs, f"{folder}/byte_bpe_50k.json", control_as_text=False)
