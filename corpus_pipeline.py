@@ -17,28 +17,28 @@ from trackprep.llm.corpus import read_corpus
 from trackprep.session import materialise, run_dir
 
 
-def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that fail a quality rule."""
     return line_rules.keep_good(docs)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return near_copies.keep_one_each(docs)
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold an item of the ``benchmark`` table."""
-    return leak_scan.drop_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
+    return leak_scan.drop_leaks(docs, read_corpus(spark, tables_dir, "benchmark"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents until languages and sources have their target shares, as far as their texts go."""
     targets = source_mix.target_table(spark, source_mix.TARGETS)
     return source_mix.mix_sources(docs, targets=targets).select("row.*")
 
 
-def write_token_file(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_file(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write the documents as a token file and describe what it holds."""
     return token_blocks.tokenize_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
@@ -52,10 +52,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of ``sf_dir`` through all stages."""
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the ``documents`` of ``tables_dir`` through all stages."""
     out_dir = run_dir(spark, "corpus-pipeline")
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs = read_corpus(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        docs = materialise(stage(spark, docs, sf_dir), f"{out_dir}/stage-{number}")
+        docs = materialise(stage(spark, docs, tables_dir), f"{out_dir}/stage-{number}")
     return docs
