@@ -34,7 +34,7 @@ from trackprep.llm.token_blocks import TextEncoder
 from trackprep.session import materialise, run_dir, ship_package
 
 #: Words that are aligned at a time, and letters in the words whose tokens a worker remembers.
-STRETCH, REMEMBERED = 100_000, 4_000_000
+STRETCH, REMEMBERED = 100_000, 7_000_000
 #: Pairs of ids whose counts go to every worker.
 FREQUENT = 1 << 20
 #: Links that a worker sorts at a time.
@@ -83,8 +83,11 @@ def align(lengths_a: np.ndarray, lengths_b: np.ndarray) -> Aligned:
     ends_a, ends_b = (np.concatenate([[0], np.cumsum(lengths)]) for lengths in (lengths_a, lengths_b))
     places = np.arange(ends_a[-1])
     links = row_products(Rows(ends_a, places), transposed(Rows(ends_b, places), len(places)))[:2]
-    shared = np.intersect1d(ends_a[1:], ends_b[1:], assume_unique=True)
-    return Aligned(np.searchsorted(shared, ends_a[1:]), np.searchsorted(shared, ends_b[1:]), links)
+    ending = np.zeros(len(places) + 1, np.int8)
+    ending[ends_a[1:]] += 1
+    ending[ends_b[1:]] += 1
+    before = np.cumsum(ending == 2)  # groups that end at or before a byte
+    return Aligned(before[ends_a[1:] - 1], before[ends_b[1:] - 1], links)
 
 
 def group_links(aligned: Aligned) -> tuple[np.ndarray, np.ndarray]:
@@ -164,8 +167,8 @@ class WordTokens(dict):
         ends_a = np.append(np.diff(aligned.groups_a) > 0, True)
         ends_b = np.append(np.diff(aligned.groups_b) > 0, True)
         names = np.empty(len(a) + len(b), np.int64)
-        before_a = np.searchsorted(aligned.groups_b, aligned.groups_a)
-        before_b = np.searchsorted(aligned.groups_a, aligned.groups_b, "right")
+        before_a = np.append(0, np.flatnonzero(ends_b)[:-1] + 1)[aligned.groups_a]
+        before_b = (np.flatnonzero(ends_a) + 1)[aligned.groups_b]
         names[np.arange(len(a)) + before_a] = a * np.int64(3) + ends_a
         names[np.arange(len(b)) + before_b] = b * np.int64(3) + ends_b * 2
         return "".join(map(self.names.__getitem__, names.tolist()))
