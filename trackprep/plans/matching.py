@@ -2,11 +2,13 @@
 
 Each work row's search text and each catalogue track (name and artists) become sets of
 lower-cased word tokens; a row matches the track with the highest Jaccard similarity, at least
-``threshold``.  The candidate join is a prefix-filtered set-similarity join: with tokens ordered
-rarest first, two sets with similarity at least ``threshold`` must share a token among the
-first ``|x| - ceil(threshold * |x|) + 1`` tokens of each, so only those prefixes are joined and
-a token shared by many tracks (a prolific artist's name) rarely enters the join.  Every
-candidate's similarity is then computed exactly, so the result equals comparing all pairs.
+``threshold``.  Tracks with equal token sets are searched for as one, the most popular.
+
+Candidates share up to three rare tokens.  Two sets of ``n`` and ``m`` tokens that reach the threshold have
+at least ``c = ceil(threshold / (1 + threshold) * (n + m))`` in common; with tokens ordered rarest first,
+the first ``k`` of these are among the first ``n - c + k`` of the one and ``m - c + k`` of the other.  So every
+set is filed under the groups of ``k`` tokens from there, once for each length that a match can have.
+Every candidate's similarity is then computed exactly, so the result equals comparing all pairs.
 """
 
 from __future__ import annotations
@@ -25,37 +27,63 @@ def tokens(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARS}]+"), 0))
 
 
-def _prefixes(sets: DataFrame, key: str, freq: DataFrame, threshold: float) -> DataFrame:
-    """(key, token) for the rarest tokens of each set, as many as the prefix bound needs."""
+def _groups(toks: Column, k: int, after: Column | int = 0, so_far: tuple[Column, ...] = ()) -> Column:
+    """Every group of ``k`` tokens in their order, joined by spaces."""
+    rest = F.slice(toks, F.lit(after) + 1, F.size(toks))
+    if k == 1:
+        return F.transform(rest, lambda token: F.concat_ws(" ", *so_far, token))
+    return F.flatten(F.transform(rest, lambda token, at: _groups(toks, k - 1, after + at + 1, (*so_far, token))))
+
+
+def _index(sets: DataFrame, key: str, freq: DataFrame, threshold: float) -> DataFrame:
+    """(key, n, other, entry): the groups of rare tokens that a match with ``other`` tokens shares."""
     toks = sets.select(key, "n", F.explode("toks").alias("token")).join(freq, "token", "left")
-    order = Window.partitionBy(key).orderBy(F.coalesce("df", F.lit(0)), "token")
-    ranked = toks.withColumn("_r", F.row_number().over(order))
-    keep = F.col("n") - F.ceil(F.round(F.col("n") * F.lit(threshold), 9)) + 1
-    return ranked.filter(F.col("_r") <= keep).select(key, "token")
+    rarest = F.array_sort(F.collect_list(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "token")))
+    ordered = toks.groupBy(key, "n").agg(F.transform(rarest, lambda t: t["token"]).alias("toks"))
+    lengths = F.sequence(
+        F.ceil(F.round(F.col("n") * threshold, 9)).cast("int"), F.floor(F.round(F.col("n") / threshold, 9)).cast("int")
+    )
+    rows = ordered.select(key, "n", "toks", F.explode(lengths).alias("other"))
+    common = F.ceil(F.round((F.col("n") + F.col("other")) * (threshold / (1 + threshold)), 9)).cast("int")
+    # Long sets have many groups, and fewer tokens tell them apart.
+    longest = F.greatest("n", "other")
+    k = F.least(common, F.when(longest <= 10, 3).when(longest <= 20, 2).otherwise(1))
+    rows = rows.select(key, "n", "other", k.alias("k"), F.slice("toks", 1, F.col("n") - common + k).alias("first"))
+    first = F.col("first")
+    entries = F.when(F.col("k") == 3, _groups(first, 3)).when(F.col("k") == 2, _groups(first, 2)).otherwise(first)
+    return rows.select(key, "n", "other", F.explode(entries).alias("entry"))
+
+
+def catalog_sets(tracks: DataFrame) -> DataFrame:
+    """Distinct token sets of the catalogue, each with its most popular track (then the smallest ID)."""
+    text = F.concat_ws(" ", F.col("name"), F.array_join(F.transform("artists", lambda a: a["name"]), " "))
+    sets = tracks.select("track_id", "popularity", F.array_sort(tokens(text)).alias("toks"))
+    first = F.min(F.struct((-F.coalesce("popularity", F.lit(-1))).alias("rank"), "track_id")).alias("best")
+    return sets.groupBy("toks").agg(first).select("best.*", "toks", F.size("toks").alias("n")).filter("n > 0")
+
+
+def candidates(queries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(query, track_id) of all sets that may reach ``threshold``."""
+    freq = sets.select(F.explode("toks").alias("token")).groupBy("token").agg(F.count("*").alias("df"))
+    asked = _index(queries, "query", freq, threshold)
+    held = _index(sets, "track_id", freq, threshold)
+    held = held.select("track_id", "entry", F.col("n").alias("other"), F.col("other").alias("n"))
+    return asked.join(held, ["entry", "n", "other"]).select("query", "track_id").distinct()
 
 
 def match_catalog(queries: DataFrame, tracks: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Best catalogue track per distinct ``query`` with token Jaccard at least ``threshold``
     (ties: higher popularity, then smaller track ID)."""
     q = queries.select("query", tokens(F.col("query")).alias("toks")).withColumn("n", F.size("toks")).filter("n > 0")
-    text = F.concat_ws(" ", F.col("name"), F.array_join(F.transform("artists", lambda a: a["name"]), " "))
-    t = tracks.select("track_id", "popularity", tokens(text).alias("toks")).withColumn("n", F.size("toks")).filter("n > 0")
-    freq = t.select(F.explode("toks").alias("token")).groupBy("token").agg(F.count("*").alias("df"))
-    pairs = (
-        _prefixes(q, "query", freq, threshold)
-        .join(_prefixes(t, "track_id", freq, threshold), "token")
-        .select("query", "track_id")
-        .distinct()
-    )
+    t = catalog_sets(tracks)
     scored = (
-        pairs.join(q.select("query", F.col("toks").alias("qt")), "query")
-        .join(t.select("track_id", "popularity", F.col("toks").alias("tt")), "track_id")
+        candidates(q, t, threshold)
+        .join(q.select("query", F.col("toks").alias("qt")), "query")
+        .join(t.select("track_id", "rank", F.col("toks").alias("tt")), "track_id")
         .withColumn("jaccard", F.size(F.array_intersect("qt", "tt")) / F.size(F.array_union("qt", "tt")))
         .filter(F.col("jaccard") >= threshold)
     )
-    best = scored.groupBy("query").agg(
-        F.min(F.struct(-F.col("jaccard"), -F.coalesce("popularity", F.lit(-1)), F.col("track_id"))).alias("_b")
-    )
+    best = scored.groupBy("query").agg(F.min(F.struct(-F.col("jaccard"), F.col("rank"), F.col("track_id"))).alias("_b"))
     return best.select("query", F.col("_b.track_id").alias("track_id"), (-F.col("_b.col1")).alias("jaccard"))
 
 

@@ -14,23 +14,18 @@ from trackprep.operators import curate
 from trackprep.plans.discovery import _supplement_candidates, known_ids, known_keys
 from trackprep.session import cut_lineage, is_complete_table, run_dir
 from trackprep.sources.tables import SCHEMAS, stream_table
-from trackprep.streaming.sinks import batch_path, latest_per_key, read_batches, run_available, write_batch
+from trackprep.streaming.sinks import (
+    KeyedTable,
+    batch_path,
+    latest_per_key,
+    read_batches,
+    run_available,
+    write_batch,
+)
 
 ACCEPTED_SCHEMA = "video_id STRING, title_key STRING, source_rank BIGINT, pos BIGINT"
-
-
-def _bucket(c: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
-
-
-def _held(spark: SparkSession, start: str, accepted: str, column: str, bucket_col: str, batch_id: int, wanted: list[int]):
-    """Held values of ``column`` in the given buckets: the start state plus rows accepted in
-    earlier batches.  Both tables are partitioned by bucket, so other buckets are not read.  Either
-    may hold nothing yet."""
-    start_rows = spark.read.schema(f"{column} STRING, bucket INT").parquet(start)
-    held = start_rows.filter(F.col("bucket").isin(wanted)).select(column)
-    earlier = read_batches(spark, accepted, f"{column} STRING, {bucket_col} INT", before=batch_id)
-    return held.unionByName(earlier.filter(F.col(bucket_col).isin(wanted)).select(column))
+#: Version of a keyed table from before the first batch.
+START = -1
 
 
 def ingest_candidate_stream(
@@ -45,39 +40,30 @@ def ingest_candidate_stream(
 
     The held state starts with the linked IDs and downloaded title keys.  Each micro-batch
     accepts its gate-passing candidates in arrival order with the two-key greedy rule, against
-    the start state and every earlier batch; accepted rows and their watch URLs are written to
-    the batch's own folder, so a replayed batch rewrites rather than adds.  Held IDs and keys are
-    stored hash-bucketed (``state_buckets``): a batch reads only the buckets its candidates fall
-    in, not the whole accepted history.
+    all that was accepted before it; accepted rows and their watch URLs are written to the
+    batch's own folder, so a replayed batch rewrites rather than adds.  Held IDs and keys are
+    keyed tables of ``state_buckets`` buckets: a batch reads only the buckets its candidates fall in,
+    in their latest version, however many batches came before.
     """
     out_dir = out_dir or run_dir(spark, "ingest_candidate_stream")
-    start_ids, start_keys = f"{out_dir}/start_ids", f"{out_dir}/start_keys"
-    if not (is_complete_table(spark, start_ids) and is_complete_table(spark, start_keys)):
-        ids = known_ids(spark, tables_dir)
-        keys = known_keys(spark, tables_dir)
-        for df, column, path in ((ids, "video_id", start_ids), (keys, "title_key", start_keys)):
-            bucketed = df.withColumn("bucket", _bucket(column, state_buckets)).repartition("bucket")
-            bucketed.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    accepted_table, keys_table, links_table = f"{out_dir}/accepted", f"{out_dir}/accepted_keys", f"{out_dir}/links"
+    held_ids = KeyedTable(spark, f"{out_dir}/held_ids", "video_id STRING", ["video_id"], state_buckets)
+    held_keys = KeyedTable(spark, f"{out_dir}/held_keys", "title_key STRING", ["title_key"], state_buckets)
+    started = f"{out_dir}/started"
+    if not is_complete_table(spark, started):
+        held_ids.merge(known_ids(spark, tables_dir), START)
+        held_keys.merge(known_keys(spark, tables_dir), START)
+        spark.range(0).write.mode("overwrite").parquet(started)
+    accepted_table, links_table = f"{out_dir}/accepted", f"{out_dir}/links"
 
     def accept(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        cands = _supplement_candidates(curate.drop_copies(batch), words)
-        cands = cut_lineage(
-            cands.withColumn("id_bucket", _bucket("video_id", state_buckets)).withColumn(
-                "key_bucket", _bucket("title_key", state_buckets)
-            )
-        )
-        id_buckets = [r[0] for r in cands.select("id_bucket").distinct().collect()]
-        key_buckets = [r[0] for r in cands.select("key_bucket").distinct().collect()]
-        held_ids = _held(s, start_ids, accepted_table, "video_id", "id_bucket", batch_id, id_buckets)
-        held_keys = _held(s, start_keys, keys_table, "title_key", "key_bucket", batch_id, key_buckets)
-        fresh = cands.join(held_ids, "video_id", "left_anti").join(held_keys, "title_key", "left_anti")
-        new = curate.greedy_two_key(fresh.select(*ACCEPTED_COLUMNS))
-        by_id = new.withColumn("id_bucket", _bucket("video_id", state_buckets)).repartition("id_bucket")
-        by_id.write.mode("overwrite").partitionBy("id_bucket").parquet(batch_path(accepted_table, batch_id))
-        by_key = new.select("title_key").withColumn("key_bucket", _bucket("title_key", state_buckets)).repartition("key_bucket")
-        by_key.write.mode("overwrite").partitionBy("key_bucket").parquet(batch_path(keys_table, batch_id))
+        cands = cut_lineage(_supplement_candidates(curate.drop_copies(batch), words))
+        ids = held_ids.read(held_ids.touched(cands), before=batch_id)
+        keys = held_keys.read(held_keys.touched(cands), before=batch_id)
+        fresh = cands.join(ids, "video_id", "left_anti").join(keys, "title_key", "left_anti")
+        write_batch(curate.greedy_two_key(fresh.select(*ACCEPTED_COLUMNS)), accepted_table, batch_id)
+        new = batch.sparkSession.read.schema(ACCEPTED_SCHEMA).parquet(batch_path(accepted_table, batch_id))
+        held_ids.merge(new, batch_id)
+        held_keys.merge(new, batch_id)
         write_batch(new.orderBy("source_rank", "pos").select(watch_url("video_id").alias("value")), links_table, batch_id)
 
     stream = stream_table(spark, tables_dir, "listing_entries", files_per_batch)
@@ -138,43 +124,42 @@ def stream_dedupe_listing_entries(
 
 
 def stream_latest_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The latest successful reply per service request, kept as replies arrive in any order."""
+    """The latest successful reply per service request, merged into one table as replies arrive in any
+    order."""
     out_dir = out_dir or run_dir(spark, "stream_latest_replies")
-    table = f"{out_dir}/latest"
-    stream = stream_table(spark, tables_dir, "api_replies").filter(F.col("status") == 200)
-    latest = stream.groupBy("kind", "request_key").agg(F.max(F.struct("requested_at", "body")).alias("l")).select(
-        "kind", "request_key", F.col("l.requested_at").alias("requested_at"), F.col("l.body").alias("body")
-    )
+    schema = "kind STRING, request_key STRING, requested_at TIMESTAMP, body STRING"
+    table = KeyedTable(spark, f"{out_dir}/latest", schema, ["kind", "request_key"])
+    order = F.struct("requested_at", "body")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        latest = latest_per_key(batch, table.keys, order, ["requested_at", "body"])
+        table.merge(cut_lineage(latest), batch_id, order)
 
-    run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), f"{out_dir}/checkpoint")
-    rows = read_batches(spark, table, "kind STRING, request_key STRING, requested_at TIMESTAMP, body STRING")
-    return latest_per_key(rows, ["kind", "request_key"], F.struct("requested_at", "body"), ["requested_at", "body"])
+    stream = stream_table(spark, tables_dir, "api_replies").filter(F.col("status") == 200)
+    run_available(stream.writeStream.foreachBatch(upsert), f"{out_dir}/checkpoint")
+    return table.read()
 
 
 def stream_title_upserts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cleaned titles upserted per video as title-cleaning replies arrive: the latest usable
+    """Cleaned titles merged into one table per video as title-cleaning replies arrive: the latest usable
     reply wins; a video with replies but none usable gets ``""``."""
     out_dir = out_dir or run_dir(spark, "stream_title_upserts")
-    table = f"{out_dir}/titles"
-    stream = stream_table(spark, tables_dir, "api_replies").filter(F.col("kind") == R.TITLE_CLEAN)
-    text = F.when(F.col("status") == 200, R.title_text(R.body_doc()))
-    scored = stream.select(
-        "request_key", F.struct(text.isNotNull().alias("usable"), F.col("requested_at"), text.alias("text")).alias("r")
-    )
-    best = scored.groupBy("request_key").agg(F.max("r").alias("b")).select(
-        F.col("request_key").alias("video_id"),
-        F.when(F.col("b.usable"), clean_reply_title("b.text")).otherwise(F.lit("")).alias("Clean_Title"),
-        F.when(F.col("b.usable"), F.col("b.requested_at")).alias("replied_at"),
-        F.col("b.usable").alias("usable"),
-    )
+    schema = "video_id STRING, Clean_Title STRING, replied_at TIMESTAMP, usable BOOLEAN"
+    table = KeyedTable(spark, f"{out_dir}/titles", schema, ["video_id"])
+    order, values = F.struct("usable", "replied_at", "Clean_Title"), ["Clean_Title", "replied_at", "usable"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        text = F.when(F.col("status") == 200, R.title_text(R.body_doc()))
+        usable = F.col("text").isNotNull()
+        titles = batch.select(F.col("request_key").alias("video_id"), "requested_at", text.alias("text")).select(
+            "video_id",
+            F.when(usable, clean_reply_title("text")).otherwise("").alias("Clean_Title"),
+            F.when(usable, F.col("requested_at")).alias("replied_at"),
+            usable.alias("usable"),
+        )
+        latest = latest_per_key(titles, table.keys, order, values)
+        table.merge(cut_lineage(latest), batch_id, order)
 
-    run_available(best.writeStream.outputMode("update").foreachBatch(upsert), f"{out_dir}/checkpoint")
-    rows = read_batches(spark, table, "video_id STRING, Clean_Title STRING, replied_at TIMESTAMP, usable BOOLEAN")
-    order = F.struct("usable", F.coalesce("replied_at", F.lit(None).cast("timestamp")), "batch_id")
-    return latest_per_key(rows, ["video_id"], order, ["Clean_Title", "replied_at"])
+    stream = stream_table(spark, tables_dir, "api_replies").filter(F.col("kind") == R.TITLE_CLEAN)
+    run_available(stream.writeStream.foreachBatch(upsert), f"{out_dir}/checkpoint")
+    return table.read().select("video_id", "Clean_Title", "replied_at")

@@ -2,8 +2,10 @@
 
 Each micro-batch is written to its own ``batch_id=N`` folder in overwrite mode.  A batch that
 is replayed after a failure rewrites the same folder, so nothing is written twice; the stream
-checkpoint records which batches were committed.  Upserted tables are read back as the latest
-row per key over all batch folders.
+checkpoint records which batches were committed.
+
+A :class:`KeyedTable` holds one row per key instead: a batch is merged into the parts of the table that
+its keys fall in, and its cost follows from their size, not from the number of earlier batches.
 """
 
 from __future__ import annotations
@@ -39,6 +41,71 @@ def has_batches(spark: SparkSession, table: str) -> bool:
     return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(path))
 
 
+class KeyedTable:
+    """A table with one row per key, kept in hash buckets: ``bucket=<n>/version=<batch>``.
+
+    A merge reads the newest version of the buckets it touches and writes the next one, never over
+    what it reads.  A replayed batch starts from the versions before it and writes the same again.
+    Versions that no replay can need any more go as soon as a newer one is complete, if this object
+    wrote them; those of earlier runs stay and are never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int = 32):
+        self.spark, self.path, self.schema, self.keys, self.buckets = spark, path.rstrip("/"), schema, keys, buckets
+        self.written: dict[int, list[int]] = {}
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _folder(self, bucket: int, version: int | None = None) -> str:
+        folder = f"{self.path}/bucket={bucket}"
+        return folder if version is None else f"{folder}/version={version}"
+
+    def _file_system(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _newest(self, bucket: int, before: int | None) -> int | None:
+        files, folder = self._file_system(self._folder(bucket))
+        if not files.exists(folder):
+            return None
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        versions = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+        return max((v for v in versions if before is None or v < before), default=None)
+
+    def read(self, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """The table, or some of its buckets, as of now or before a batch."""
+        wanted = range(self.buckets) if buckets is None else buckets
+        found = [(bucket, self._newest(bucket, before)) for bucket in wanted]
+        folders = [self._folder(bucket, version) for bucket, version in found if version is not None]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` fall in."""
+        return [row[0] for row in rows.select(self.bucket()).distinct().collect()]
+
+    def merge(self, rows: DataFrame, batch_id: int, order: Column | None = None) -> None:
+        """Add ``rows``; of those with one key the greatest by ``order`` stays."""
+        touched = self.touched(rows)
+        if not touched:
+            return
+        columns = self.spark.createDataFrame([], self.schema).columns
+        both = self.read(touched, before=batch_id).select(columns).unionByName(rows.select(columns))
+        values = [column for column in columns if column not in self.keys]
+        merged = latest_per_key(both, self.keys, order, values) if values else both.distinct()
+        merged = merged.withColumns({"bucket": self.bucket(), "version": F.lit(batch_id)}).repartition("bucket")
+        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket", "version").parquet(self.path)
+        for bucket in touched:
+            made = self.written.setdefault(bucket, [])
+            made.append(batch_id)
+            while len(made) > 2:  # the last but one serves a replay of this batch
+                files, folder = self._file_system(self._folder(bucket, made.pop(0)))
+                files.delete(folder, True)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: Column, values: list[str]) -> DataFrame:
     """The row with the largest ``order`` per key (a partial aggregation)."""
     packed = F.struct(order.alias("_o"), *[F.col(v) for v in values])
