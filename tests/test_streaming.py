@@ -8,6 +8,7 @@ from trackprep.operators import curate
 from trackprep.plans import discovery
 from trackprep.sources.tables import read_table
 from trackprep.streaming import jobs
+from trackprep.streaming.sinks import KeyedTable
 
 
 def test_dedupe_stream_equals_distinct_rows(spark, sf001, tmp_path):
@@ -102,3 +103,25 @@ def test_ingest_laws_hold_over_several_batches(spark, sf001, tmp_path):
     for c in cands:
         if (c.video_id, c.title_key) not in accepted:
             assert c.video_id in held_ids or c.title_key in held_keys
+
+
+def test_keyed_table_keeps_one_row_per_key(spark, tmp_path):
+    import os
+
+    table = KeyedTable(spark, str(tmp_path / "t"), "name STRING, at INT, value STRING", ["name"], buckets=3)
+    assert table.read().isEmpty()
+
+    def merge(batch_id, *rows):
+        table.merge(spark.createDataFrame(rows, table.schema), batch_id, F.struct("at", "value"))
+        return {tuple(row) for row in table.read().collect()}
+
+    merge(0, ("a", 1, "x"), ("b", 5, "x"), (None, 1, "n"))
+    expected = {("a", 2, "y"), ("b", 5, "x"), ("c", 1, "z"), (None, 1, "n")}
+    again = [("a", 2, "y"), ("b", 4, "late"), ("c", 1, "z"), ("c", 0, "w"), (None, None, None)]
+    assert merge(1, *again) == expected
+    assert merge(1, *again) == expected  # a replay
+    for batch_id in range(2, 6):
+        found = merge(batch_id, ("a", batch_id, "v"))
+    assert found == expected - {("a", 2, "y")} | {("a", 5, "v")}
+    stored = [name for bucket in os.listdir(tmp_path / "t") if "=" in bucket for name in os.listdir(tmp_path / "t" / bucket)]
+    assert len([name for name in stored if name.startswith("version=")]) <= 6

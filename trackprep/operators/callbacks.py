@@ -49,9 +49,12 @@ def _map_pieces(fn: Callable[[str], str]):
     return run
 
 
-def transform_long_text(df: DataFrame, text_col: str, fn: Callable[[str], str], size: int, out_col: str) -> DataFrame:
+def transform_long_text(
+    df: DataFrame, text_col: str, fn: Callable[[str], str], size: int, out_col: str, done_col: str | None = None
+) -> DataFrame:
     """Map each text piece by piece with ``fn`` and rejoin with no separator; when any piece
-    fails, the whole original text is kept.  Rows with a null text keep null."""
+    fails, the whole original text is kept.  Rows with a null text keep null.  ``done_col`` says whether
+    every piece of a text was mapped."""
     ship_package(df.sparkSession)
     # Row IDs are saved once, so both branches below (and any retried task) see the same IDs.
     rows = cut_lineage(df.withColumn("_rid", F.monotonically_increasing_id()))
@@ -65,7 +68,10 @@ def transform_long_text(df: DataFrame, text_col: str, fn: Callable[[str], str],
     )
     text = F.array_join(F.transform("_parts", lambda p: p["mapped"]), "")
     out = rows.join(joined, "_rid", "left")
-    value = F.when(F.col("_failed").isNull() | F.col("_failed"), F.col(text_col)).otherwise(text)
+    failed = F.coalesce("_failed", F.lit(True))
+    value = F.when(failed, F.col(text_col)).otherwise(text)
+    if done_col:
+        out = out.withColumn(done_col, ~failed)
     return out.withColumn(out_col, value).drop("_rid", "_parts", "_failed")
 
 

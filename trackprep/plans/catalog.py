@@ -10,9 +10,9 @@ from trackprep.functions import media as M
 from trackprep.functions import presets
 from trackprep.functions.text import contains_any, ustrip, word_count
 from trackprep.operators.ranking import chunk_of, row_in_chunk, with_row_number
-from trackprep.plans.media import METADATA, files_with_suffix, manifest_ids, subtitles_to_lyrics
+from trackprep.plans.media import AUDIO, METADATA, files_with_suffix, manifest_ids, music_audio, subtitles_to_lyrics
 from trackprep.session import materialise, run_dir
-from trackprep.sources.files import read_csv, write_csv
+from trackprep.sources.files import read_csv, write_csv, write_manifest
 
 CATALOG_SCHEMA = (
     "rank BIGINT, Video_ID STRING, Title STRING, Uploader STRING, Duration_Sec DOUBLE, Views BIGINT, "
@@ -46,10 +46,8 @@ def _catalog_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def build_song_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
-    """One row per non-blank accepted line (repeats stay), ranked by views (nulls last), then
-    video ID, then line order.  Writes a UTF-8 CSV with byte-order mark in rank order."""
-    lines = manifest_ids(spark, tables_dir, "accepted").select("line_no", F.col("video_id").alias("Video_ID"))
+def catalog_rows(spark: SparkSession, tables_dir: str, songs: DataFrame) -> DataFrame:
+    """``songs`` (rows with a ``Video_ID``) with the catalogue fields from their metadata and subtitles."""
     meta = _catalog_metadata(spark, tables_dir).withColumnRenamed("video_id", "Video_ID")
     subs = subtitles_to_lyrics(spark, tables_dir).withColumnRenamed("video_id", "Video_ID")
     lyrics = (
@@ -62,18 +60,23 @@ def build_song_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None
     def or_default(name, default):
         return F.when(found, F.col(name)).otherwise(F.lit(default)).alias(name)
 
-    rows = lines.join(meta.withColumn("_found", F.lit(True)), "Video_ID", "left").join(subs, "Video_ID", "left")
-    rows = rows.select(
-        "line_no",
-        "Video_ID",
+    rows = songs.join(meta.withColumn("_found", F.lit(True)), "Video_ID", "left").join(subs, "Video_ID", "left")
+    return rows.select(
+        *songs.columns,
         or_default("Title", "Unknown"),
         or_default("Uploader", "Unknown"),
         F.when(found, F.col("Duration_Sec")).otherwise(F.lit(0.0)).alias("Duration_Sec"),
         F.when(found, F.col("Views")).otherwise(F.lit(0).cast("bigint")).alias("Views"),
         or_default("Tags", ""),
         lyrics.alias("Lyrics"),
-        F.lit("").alias("Emotion_Label"),
     )
+
+
+def build_song_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """One row per non-blank accepted line (repeats stay), ranked by views (nulls last), then
+    video ID, then line order.  Writes a UTF-8 CSV with byte-order mark in rank order."""
+    lines = manifest_ids(spark, tables_dir, "accepted").select("line_no", F.col("video_id").alias("Video_ID"))
+    rows = catalog_rows(spark, tables_dir, lines).withColumn("Emotion_Label", F.lit(""))
     ranked = with_row_number(rows, [F.desc_nulls_last("Views"), F.asc("Video_ID"), F.asc("line_no")])
     catalog = ranked.select(*CATALOG_COLUMNS)
     if not write:
@@ -133,21 +136,20 @@ def lyric_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_counts(grade_lyrics(build_song_catalog(spark, tables_dir, write=False)))
 
 
+def write_chunks(rows: DataFrame, path: str) -> None:
+    """One CSV with header per ``chunk``, in rank order."""
+    ordered = rows.repartition("chunk").sortWithinPartitions("chunk", "rank")
+    options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    ordered.write.mode("overwrite").partitionBy("chunk").options(**options).csv(path)
+
+
 def chunk_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None, size: int = presets.CHUNK_ROWS) -> DataFrame:
     """Consecutive chunks of ``size`` catalogue rows, each exported as its own CSV with header."""
     out_dir = out_dir or run_dir(spark, "chunk_catalog")
     catalog = build_song_catalog(spark, tables_dir, write=False)
     chunked = catalog.withColumn("chunk", chunk_of("rank", size)).withColumn("row_in_chunk", row_in_chunk("rank", size))
     chunked = materialise(chunked, f"{out_dir}/chunked")
-    (
-        chunked.repartition("chunk")
-        .sortWithinPartitions("chunk", "rank")
-        .drop("row_in_chunk")
-        .write.mode("overwrite")
-        .partitionBy("chunk")
-        .options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-        .csv(f"{out_dir}/chunks")
-    )
+    write_chunks(chunked.drop("row_in_chunk"), f"{out_dir}/chunks")
     return chunked.select("rank", "Video_ID", "chunk", "row_in_chunk")
 
 
@@ -157,3 +159,24 @@ def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | N
     catalog = build_song_catalog(spark, tables_dir, write=False)
     write_csv(catalog, f"{out_dir}/catalog_csv", order=("rank",))
     return read_csv(spark, f"{out_dir}/catalog_csv", CATALOG_SCHEMA)
+
+
+def curate_download_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None, size: int = presets.CHUNK_ROWS) -> DataFrame:
+    """From the download folder to a graded, ranked song catalogue in one run.
+
+    Selects the music audio, assembles one row per accepted file, grades its lyrics and cuts the
+    ranking into chunks.  Writes the accepted manifest, the catalogue as CSV, the list of songs that
+    need other lyrics and one CSV per chunk.
+    """
+    out_dir = out_dir or run_dir(spark, "curate_download_folder")
+    accepted = music_audio(spark, tables_dir).select("file_name", F.col("video_id").alias("Video_ID"))
+    graded = grade_lyrics(catalog_rows(spark, tables_dir, accepted))
+    ranked = with_row_number(graded, [F.desc_nulls_last("Views"), F.asc("Video_ID"), F.asc("file_name")])
+    columns = ["rank", *graded.columns]
+    catalog = materialise(ranked.select(*columns, chunk_of("rank", size).alias("chunk")), f"{out_dir}/catalog")
+    lines = catalog.select("rank", F.concat("Video_ID", F.lit(AUDIO)).alias("line"))
+    write_manifest(lines, "line", f"{out_dir}/accepted", order=("rank",))
+    write_csv(catalog, f"{out_dir}/catalog_csv", order=("rank",))
+    write_csv(refetch_rows(catalog), f"{out_dir}/refetch_csv", order=("rank",))
+    write_chunks(catalog, f"{out_dir}/chunks")
+    return catalog

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackprep.functions.text import is_blank, ustrip
+from trackprep.plans.media import line_video_id
+from trackprep.session import materialise, run_dir
 from trackprep.sources.folder import read_folder
 
 
@@ -51,3 +56,29 @@ def read_manifest(spark: SparkSession, folder: str, manifest: str) -> DataFrame:
     return lines.join(offsets, "file_name").select(
         (F.col("offset") + F.col("i")).cast("bigint").alias("line_no"), F.lit(manifest).alias("manifest"), "line"
     )
+
+
+def read_manifest_files(spark: SparkSession, folders: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """The non-blank lines of text manifests that earlier runs left as folders of part files, with the
+    video IDs they name.
+
+    ``folders`` has the folder of each manifest by name.  ``line_no`` counts a manifest's lines from 1
+    through its files in name order, blank ones too.  Lines end at ``\\n``, ``\\r\\n`` or ``\\r``.  Large
+    files are read in pieces by many tasks: every piece numbers its own lines, and only the pieces'
+    line counts are added up in order.  Files whose names start with ``_`` or ``.`` are not read.
+    """
+    out_dir = out_dir or run_dir(spark, "read_manifest_files")
+    piece = ["manifest", "file", "start"]
+    place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    parts = [
+        spark.read.text(folder).select(F.lit(name).alias("manifest"), *place, F.monotonically_increasing_id().alias("at"), "value")
+        for name, folder in folders.items()
+    ]
+    lines = materialise(reduce(DataFrame.union, parts), f"{out_dir}/lines")
+    counts = lines.groupBy(*piece).agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("manifest").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*piece, "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    numbered = lines.filter(~is_blank("value")).join(offsets, piece).select(
+        "manifest", (F.col("offset") + F.col("at") - F.col("first") + 1).alias("line_no"), ustrip("value").alias("line")
+    )
+    return numbered.withColumn("video_id", line_video_id())

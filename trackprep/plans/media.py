@@ -7,7 +7,7 @@ read by the jobs that need it; the others prune it away at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackprep.functions import media as M
@@ -43,6 +43,13 @@ def files_with_suffix(spark: SparkSession, tables_dir: str, suffix: str, with_co
     return df.withColumn("video_id", M.strip_suffix("file_name", suffix))
 
 
+def line_video_id() -> Column:
+    """The video ID that a manifest ``line`` names, by the kind of ``manifest``."""
+    return F.when(F.col("manifest") == "links", video_id_from_url("line")).when(
+        F.col("manifest") == "accepted", video_id_from_file("line")
+    )
+
+
 def parse_manifest_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Video IDs of the non-blank manifest lines, in file order with repeats.
 
@@ -50,11 +57,7 @@ def parse_manifest_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     the stripped line with every ``.mp3`` removed.
     """
     lines = read_table(spark, tables_dir, "manifest_lines").filter(~is_blank("line"))
-    vid = (
-        F.when(F.col("manifest") == "links", video_id_from_url("line"))
-        .when(F.col("manifest") == "accepted", video_id_from_file("line"))
-    )
-    return lines.select("line_no", "manifest", vid.alias("video_id"))
+    return lines.select("line_no", "manifest", line_video_id().alias("video_id"))
 
 
 def manifest_ids(spark: SparkSession, tables_dir: str, manifest: str) -> DataFrame:

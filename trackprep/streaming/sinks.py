@@ -100,7 +100,8 @@ class KeyedTable:
         writer.partitionBy("bucket", "version").parquet(self.path)
         for bucket in touched:
             made = self.written.setdefault(bucket, [])
-            made.append(batch_id)
+            if batch_id not in made:
+                made.append(batch_id)
             while len(made) > 2:  # the last but one serves a replay of this batch
                 files, folder = self._file_system(self._folder(bucket, made.pop(0)))
                 files.delete(folder, True)
