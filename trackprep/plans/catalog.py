@@ -132,8 +132,14 @@ def lyric_refetch_list(spark: SparkSession, tables_dir: str, out_dir: str | None
     return rows
 
 
+def unranked_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue's rows without their rank, for jobs that only count them."""
+    lines = manifest_ids(spark, tables_dir, "accepted").select(F.col("video_id").alias("Video_ID"))
+    return catalog_rows(spark, tables_dir, lines)
+
+
 def lyric_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality_counts(grade_lyrics(build_song_catalog(spark, tables_dir, write=False)))
+    return quality_counts(grade_lyrics(unranked_catalog(spark, tables_dir)))
 
 
 def write_chunks(rows: DataFrame, path: str) -> None:

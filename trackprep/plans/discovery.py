@@ -141,7 +141,7 @@ def curation_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("links_added", supplement_links(spark, tables_dir)),
         ("audio_scanned", audio),
         ("audio_kept", media.music_audio(spark, tables_dir)),
-        ("rows_exported", catalog.build_song_catalog(spark, tables_dir, write=False)),
+        ("rows_exported", catalog.unranked_catalog(spark, tables_dir)),
     ]
     counts = [df.agg(F.lit(name).alias("stage"), F.count("*").alias("n")) for name, df in stages]
     out = counts[0]

@@ -159,12 +159,15 @@ def lookup_track_info(spark: SparkSession, tables_dir: str, out_dir: str | None
 def attach_features(work: DataFrame, replies: DataFrame, first_only: bool = False) -> DataFrame:
     """Fill the five features on every pending row whose track ID has a stored reply (every
     such row, not only the first one holding the ID).  ``first_only`` fills only the earliest
-    pending row per track ID (by ``saved_at``, then video ID), the older behaviour."""
+    pending row per track ID (by ``saved_at``, then video ID), the older behaviour.
+
+    Only pending rows are joined; the others, among them all without a track ID, stay where they are."""
     feats = RP.latest_features(replies).select(
         "track_id", F.lit(True).alias("_found"), *[F.col(c).alias(f"_new_{c}") for c in presets.FEATURE_COLUMNS]
     )
-    rows = work.withColumn("_pending", features_pending()).join(feats, "track_id", "left")
-    hit = F.col("_pending") & F.col("_found").isNotNull()
+    done = work.filter(~features_pending()).select(*WORK_COLUMNS)
+    rows = work.filter(features_pending()).join(feats, "track_id", "left")
+    hit = F.col("_found").isNotNull()
     if first_only:
         first = (
             rows.filter(hit)
@@ -175,7 +178,7 @@ def attach_features(work: DataFrame, replies: DataFrame, first_only: bool = Fals
         hit = hit & (F.struct("saved_at", "video_id") == F.col("_first"))
     for c in presets.FEATURE_COLUMNS:
         rows = rows.withColumn(c, F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)))
-    return rows.select(*WORK_COLUMNS)
+    return done.unionByName(rows.select(*WORK_COLUMNS))
 
 
 def attach_audio_features(

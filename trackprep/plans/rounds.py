@@ -50,12 +50,7 @@ def enrich_work_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     saved = read_table(spark, tables_dir, "title_snapshot")
     replies = read_table(spark, tables_dir, "api_replies")
     sites = read_table(spark, tables_dir, "lyric_sites").filter(F.col("preset") == preset)
-    pages = (
-        read_table(spark, tables_dir, "lyric_pages")
-        .filter(F.col("status") == 200)
-        .dropDuplicates(["video_id", "site", "variant", "page_kind"])
-        .join(sites.select("site"), "site", "left_semi")
-    )
+    pages = read_table(spark, tables_dir, "lyric_pages").filter(F.col("status") == 200)
 
     merged = _stage(
         spark,
