@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from trackprep.llm import corpus, streaming_bpe, token_alignment
 
@@ -41,11 +42,12 @@ def test_encodes_and_decodes_like_the_library(docs):
 
     library = Tokenizer.from_file(WORD_FILE)
     encoded = streaming_bpe.encode_texts(docs, WORD_FILE)
-    found = {row["doc_id"]: row for row in streaming_bpe.decode_ids(encoded, WORD_FILE, marked=True).collect()}
+    both = encoded.withColumn("kept", F.col("ids"))
+    found = {row["doc_id"]: row for row in streaming_bpe.decode_ids(both, WORD_FILE, marked=True).collect()}
     assert len(found) == len(TEXTS) + 1
     for n, text in enumerate(TEXTS):
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert found[n]["ids"] == ids, n
+        assert found[n]["kept"] == ids, n
         assert found[n]["text"] == library.decode(ids, skip_special_tokens=False), n
     plain = {row["doc_id"]: row["text"] for row in streaming_bpe.decode_ids(encoded, WORD_FILE).collect()}
     assert plain[12] == "the same text"

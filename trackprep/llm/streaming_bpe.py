@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackprep.llm.corpus import read_corpus
 from trackprep.llm.token_blocks import byte_letters
@@ -226,7 +227,7 @@ class TextEncoder(dict):
         return ids + self.transducer.finish()
 
     def encode(self, text: str) -> bytes:
-        return b"".join([packed for words in self.words(text) for packed in map(self.__getitem__, words)])
+        return b"".join([b"".join(map(self.__getitem__, words)) for words in self.words(text)])
 
 
 class TextDecoder:
@@ -297,12 +298,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, marked: bool = False) -> DataFrame:
-    """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids stand for.
+    """``encoded`` with the ``text`` that its ``ids`` stand for in their place.
 
     ``marked`` gives the vocabulary's own spelling of every token, with a space between tokens, as
     the ``tokenizers`` library does for files that name no decoder.
     """
     ship_package(encoded.sparkSession)
+    others = [name for name in encoded.columns if name not in ("ids", "text")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = TextDecoder(_pieces(tokenizer_file, marked))
@@ -314,18 +316,23 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, marked: bool = False) ->
                     ids = row.values.to_numpy(zero_copy_only=False)
                     steps = [decoder.feed(ids[n : n + SECTION].tolist()) for n in range(0, len(ids), SECTION)]
                     texts.append("".join(steps) + decoder.finish())
-                yield pa.record_batch([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                arrays = [*(part[name] for name in others), pa.array(texts, pa.string())]
+                yield pa.record_batch(arrays, [*others, "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    kept = encoded.select(*others, "ids")
+    schema = T.StructType([*kept.schema.fields[:-1], T.StructField("text", T.StringType())])
+    return kept.mapInArrow(decode, schema)
 
 
 def round_trip_corpus(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all of ``documents``, decode the ids again and give digests of both for every document."""
     tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     encoded = encode_texts(read_corpus(spark, tables_dir, "documents"), tokenizer_file)
-    return decode_ids(encoded, tokenizer_file, marked=True).select(
+    described = encoded.select(
         "doc_id",
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
     )
+    decoded = decode_ids(described, tokenizer_file, marked=True)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
