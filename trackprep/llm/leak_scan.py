@@ -155,8 +155,8 @@ def _searcher(rows: list[tuple[int, str]]):
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no item.  Rows without ``doc_id`` go if any of them holds one."""
-    leaks = find_leaks(docs, items).select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak_id")), "left_anti")
+    leaks = find_leaks(docs, items).select("doc_id").distinct()
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
 def scan_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
