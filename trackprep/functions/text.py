@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,6 +106,17 @@ def percent_encode(c: Column | str) -> Column:
     return t
 
 
+def composed(c: Column | str) -> Column:
+    """The text in composed Unicode form (NFC), which Spark has no function for."""
+
+    def compose(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+    return F.pandas_udf(compose, "string")(_col(c))
+
+
 def split_lines(c: Column | str) -> Column:
     """Split text at ``\\r\\n``, ``\\r`` or ``\\n``."""
     return F.split(_col(c), LINE_BREAK_PATTERN)

@@ -38,8 +38,11 @@ def _partial_sums(dim: int, n_targets: int):
     return run
 
 
-def fit_least_squares(df: DataFrame, features: str, targets: list[str], dim: int) -> list[tuple[float, list[float]]]:
-    """``(intercept, coefficients)`` per target, minimising squared error over ``df``."""
+def fit_least_squares(
+    df: DataFrame, features: str, targets: list[str], dim: int, penalty: float = 0.0
+) -> list[tuple[float, list[float]]]:
+    """``(intercept, coefficients)`` per target, minimising squared error over ``df`` plus ``penalty`` times the
+    summed squares of the coefficients."""
     ship_package(df.sparkSession)
     rows = df.select(F.col(features).alias("x"), *[F.col(t).cast("double").alias(f"y{i}") for i, t in enumerate(targets)])
     sums = rows.mapInPandas(_partial_sums(dim, len(targets)), "pos BIGINT, value DOUBLE").groupBy("pos").agg(
@@ -49,7 +52,7 @@ def fit_least_squares(df: DataFrame, features: str, targets: list[str], dim: int
     for r in sums.collect():
         values[r["pos"]] = r["value"]
     k = dim + 1
-    gram = values[: k * k].reshape(k, k)
+    gram = values[: k * k].reshape(k, k) + np.diag([0.0] + [penalty] * dim)
     moments = values[k * k :].reshape(k, len(targets))
     beta = np.linalg.pinv(gram, rcond=RCOND, hermitian=True) @ moments
     return [(float(beta[0, j]), [float(v) for v in beta[1:, j]]) for j in range(len(targets))]

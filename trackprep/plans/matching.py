@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackprep.functions.text import WORD_CHARS
+from trackprep.functions.text import WORD_CHARS, composed, title_key_vi
 from trackprep.plans.enrich import track_pending, track_query
 from trackprep.functions.replies import join_names
+from trackprep.plans.media import parse_media_metadata
 from trackprep.sources.tables import read_table
 
 
@@ -105,3 +106,38 @@ def match_tracks_to_catalog(
     )
     matched = best.join(info, "track_id")
     return rows.join(matched, "query", "left").select("video_id", "query", "track_id", "track_name", "track_artists", "jaccard")
+
+
+def _title_words(text: str) -> Column:
+    return F.array_distinct(F.array_remove(F.split(title_key_vi(text), " "), ""))
+
+
+def compare_matches(work: DataFrame, tracks: DataFrame, durations: DataFrame) -> DataFrame:
+    """Per video and track of ``work``, how well they fit: the share of the track's words that the video's title
+    has, and how much longer the video is (``durations``: ``video_id``, ``duration`` in seconds)."""
+    rows = work.filter("track_id != ''").select("video_id", "track_id", "raw_title").distinct()
+    videos = rows.select("video_id", "track_id").distinct().groupBy("track_id").agg(F.count("*").alias("n_videos"))
+    names = tracks.select("track_id", composed("name").alias("name"), "duration_ms").select(
+        "track_id", _title_words("name").alias("name_words"), "duration_ms", F.lit(True).alias("in_catalog")
+    )
+    known = videos.join(names, "track_id", "left")
+    titles = rows.withColumn("title", composed("raw_title")).withColumn("words", _title_words("title"))
+    found = F.size(F.array_intersect("name_words", F.coalesce("words", F.array().cast("array<string>"))))
+    score = F.when(F.size("name_words") > 0, found / F.size("name_words"))
+    pairs = titles.join(known, "track_id").groupBy("video_id", "track_id").agg(
+        F.first("in_catalog").alias("in_catalog"),
+        F.first("n_videos").alias("n_videos"),
+        F.max(score).alias("name_score"),
+        F.first("duration_ms").alias("duration_ms"),
+    )
+    return pairs.join(durations, "video_id", "left").select(
+        "video_id", "track_id", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), "n_videos", "name_score",
+        (F.col("duration") - F.col("duration_ms") / 1000).alias("duration_gap"),
+    )
+
+
+def check_track_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every matched track beside the video it was matched to, to find labels of the wrong recording."""
+    durations = parse_media_metadata(spark, tables_dir).select("video_id", "duration").filter("duration is not null")
+    work, tracks = (read_table(spark, tables_dir, name) for name in ("title_snapshot", "tracks"))
+    return compare_matches(work, tracks, durations)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackprep.functions import media as M
 from trackprep.functions import presets
-from trackprep.functions.text import contains_any, is_blank, video_id_from_file, video_id_from_url
+from trackprep.functions.text import contains_any, is_blank, video_id_from_file, video_id_from_url, watch_url
 from trackprep.operators.audio import top_language
 from trackprep.session import materialise, run_dir
 from trackprep.sources.files import write_manifest
@@ -126,6 +126,41 @@ def pending_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.filter(~(F.col("has_audio") & F.col("has_metadata")))
 
 
+def broken_files(files: DataFrame) -> DataFrame:
+    """Files that are half-finished, empty or unreadable, with the first ``fault`` that applies.
+
+    ``counts_as_done`` tells whether the video has both its audio and its metadata file, so that a resumed
+    download passes over it.
+    """
+    name = F.col("file_name")
+    files = files.withColumn("video_id", F.substring_index(name, ".", 1))
+    no_keys = F.coalesce(F.size(F.json_object_keys(M.text_of())), F.lit(0)) < 1
+    fault = (
+        F.when(name.endswith(".part"), "partial")
+        .when(F.coalesce(F.octet_length("content"), F.lit(0)) == 0, "empty")
+        .when(name.endswith(METADATA) & (~M.is_json_object(M.json_doc()) | no_keys), "bad_metadata")
+        .when(name.endswith(".vtt") & ~M.is_utf8(), "bad_subtitles")
+    )
+    faulty = files.select("file_name", "video_id", fault.alias("fault")).filter("fault is not null")
+    wanted = [F.concat("video_id", F.lit(suffix)) for suffix in (AUDIO, METADATA)]
+    done = files.filter(name.isin(*wanted)).groupBy("video_id").agg(F.countDistinct("file_name").alias("found"))
+    return faulty.join(done, "video_id", "left").select(
+        "file_name", "video_id", "fault", (F.coalesce("found", F.lit(0)) == len(wanted)).alias("counts_as_done")
+    )
+
+
+def find_broken_downloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Faulty files of the download folder.  The videos to fetch again, those with a faulty audio or metadata file
+    or only a half-finished one, are written as a manifest of links."""
+    out_dir = out_dir or run_dir(spark, "find_broken_downloads")
+    broken = materialise(broken_files(_files(spark, tables_dir)), f"{out_dir}/broken")
+    name = F.col("file_name")
+    unfinished = (F.col("fault") == "partial") & ~F.col("counts_as_done") & ~name.contains(".vtt")
+    again = broken.filter(name.endswith(AUDIO) | name.endswith(METADATA) | unfinished).select("video_id").distinct()
+    write_manifest(again.select("video_id", watch_url("video_id").alias("url")), "url", f"{out_dir}/links", order=("video_id",))
+    return broken
+
+
 def music_metadata(spark: SparkSession, tables_dir: str, words=presets.AUDIO_WORDS) -> DataFrame:
     """IDs whose metadata parses as an object and whose title is absent, or a string free of
     the gate words."""

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackprep.functions import presets
-from trackprep.functions.text import BRACKETS_PATTERN, SPACE_CHARS, WORD_CHARS, ustrip
+from trackprep.functions.text import BRACKETS_PATTERN, SPACE_CHARS, WORD_CHARS, composed, drop_lines_containing, ustrip
 from trackprep.operators.callbacks import text_pieces, transform_long_text
+from trackprep.plans.affect import in_unit
 from trackprep.session import cut_lineage
 from trackprep.sources.tables import read_table
 
@@ -194,3 +195,27 @@ def near_duplicate_lyrics(
         F.least("va", "vb").alias("video_a"), F.greatest("va", "vb").alias("video_b"), F.col("j").alias("jaccard")
     )
     return ordered.groupBy("video_a", "video_b").agg(F.max("jaccard").alias("jaccard"))
+
+
+def word_affect(work: DataFrame) -> DataFrame:
+    """Per lyric word the songs that hold it, and their mean valence and energy.
+
+    A song is a track with labels; its words come from the lyrics of all its rows, without section lines such
+    as ``[Chorus]``.
+    """
+    work = work.filter("track_id != ''")
+    labels = work.filter(in_unit("valence") & in_unit("energy")).select("track_id", "valence", "energy").distinct()
+    songs = labels.groupBy("track_id").agg(F.avg("valence").alias("valence"), F.avg("energy").alias("energy"))
+    lyrics = work.filter("lyric is not null").select("track_id", "lyric").distinct()
+    lyrics = lyrics.join(songs.select("track_id"), "track_id", "left_semi")
+    text = composed(F.lower(drop_lines_containing("lyric")))
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0))
+    words = lyrics.select("track_id", text.alias("text")).select("track_id", F.explode(words).alias("word")).distinct()
+    return words.join(songs, "track_id").groupBy("word").agg(
+        F.count("*").alias("n_songs"), F.avg("valence").alias("mean_valence"), F.avg("energy").alias("mean_energy")
+    )
+
+
+def lyric_word_affect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lyric words go with happy, sad, calm or intense songs."""
+    return word_affect(read_table(spark, tables_dir, "title_snapshot"))
