@@ -9,7 +9,7 @@ from tables import write_tables
 from trackprep.functions.html import parse
 from trackprep.functions.text import video_id_from_url
 from trackprep.plans import discovery, listings
-from trackprep.sources.tables import SCHEMAS
+from trackprep.sources.tables import MOST_BATCHES, SCHEMAS
 from trackprep.streaming import jobs
 
 NEW = datetime.datetime(2026, 3, 30, 10, 5)
@@ -71,3 +71,11 @@ def test_kinds_with_only_empty_keys_count_zero(spark, folder):
 
 def test_comments_part_text():
     assert parse("<p>a<!-- c -->b</p>").text_nodes() == ["a", "b"]
+
+
+def test_many_files_make_few_batches(spark, folder, tmp_path):
+    tables = folder(*([song(n, f"Bài hát số {'abcdefghi'[n]}")] for n in range(9)))
+    accepted = jobs.ingest_candidate_stream(spark, tables, str(tmp_path / "o")).collect()
+    assert sorted(row["pos"] for row in accepted) == [*range(9)]
+    batches = [name for name in os.listdir(tmp_path / "o" / "accepted") if name.startswith("batch_id=")]
+    assert 1 < len(batches) <= MOST_BATCHES

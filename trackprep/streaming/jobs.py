@@ -33,7 +33,7 @@ def ingest_candidate_stream(
     tables_dir: str,
     out_dir: str | None = None,
     words=presets.SUPPLEMENT_WORDS,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     state_buckets: int = 32,
 ) -> DataFrame:
     """Accept song links as listing entries arrive, against everything accepted so far.
@@ -50,8 +50,8 @@ def ingest_candidate_stream(
     held_keys = KeyedTable(spark, f"{out_dir}/held_keys", "title_key STRING", ["title_key"], state_buckets)
     started = f"{out_dir}/started"
     if not is_complete_table(spark, started):
-        held_ids.merge(known_ids(spark, tables_dir), START)
-        held_keys.merge(known_keys(spark, tables_dir), START)
+        held_ids.merge(cut_lineage(known_ids(spark, tables_dir)), START)
+        held_keys.merge(cut_lineage(known_keys(spark, tables_dir)), START)
         spark.range(0).write.mode("overwrite").parquet(started)
     accepted_table, links_table = f"{out_dir}/accepted", f"{out_dir}/links"
 
