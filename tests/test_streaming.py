@@ -1,12 +1,13 @@
 """Streaming jobs: results equal the batch definitions, and reruns or replays add nothing."""
 
+import datetime
 import shutil
 
 from pyspark.sql import functions as F
 
 from trackprep.operators import curate
 from trackprep.plans import discovery
-from trackprep.sources.tables import read_table
+from trackprep.sources.tables import MOST_BATCHES, SCHEMAS, read_table
 from trackprep.streaming import jobs
 from trackprep.streaming.sinks import KeyedTable
 
@@ -125,3 +126,23 @@ def test_keyed_table_keeps_one_row_per_key(spark, tmp_path):
     assert found == expected - {("a", 2, "y")} | {("a", 5, "v")}
     stored = [name for bucket in os.listdir(tmp_path / "t") if "=" in bucket for name in os.listdir(tmp_path / "t" / bucket)]
     assert len([name for name in stored if name.startswith("version=")]) <= 6
+
+
+def reply_files(spark, folder, n):
+    """``n`` files with one made-up reply each, all for one request, and the time of the last."""
+    for at in range(n):
+        body = '{"choices": [{"message": {"content": "Song %d"}}]}' % at
+        row = ("video", "title_clean", datetime.datetime(2026, 1, 1 + at), 200, body)
+        spark.createDataFrame([row], SCHEMAS["api_replies"]).coalesce(1).write.mode("append").parquet(f"{folder}/api_replies.parquet")
+    return datetime.datetime(2026, 1, n)
+
+
+def merges(table):
+    return {path.name for path in table.glob("bucket=*/version=*")}
+
+
+def test_latest_replies_of_many_files_take_few_merges(spark, tmp_path):
+    last = reply_files(spark, tmp_path, 9)
+    rows = jobs.stream_latest_replies(spark, str(tmp_path), str(tmp_path / "o")).collect()
+    assert [(row.request_key, row.requested_at) for row in rows] == [("video", last)]
+    assert max(int(name.removeprefix("version=")) for name in merges(tmp_path / "o" / "latest")) < MOST_BATCHES
