@@ -79,3 +79,11 @@ def test_many_files_make_few_batches(spark, folder, tmp_path):
     assert sorted(row["pos"] for row in accepted) == [*range(9)]
     batches = [name for name in os.listdir(tmp_path / "o" / "accepted") if name.startswith("batch_id=")]
     assert 1 < len(batches) <= MOST_BATCHES
+
+
+def test_repeats_in_many_files_are_compared_in_few_batches(spark, folder, tmp_path):
+    tables = folder(*([song(1, "A song"), song(n, "A song")] for n in range(2, 11)))
+    unique = jobs.stream_dedupe_listing_entries(spark, tables, str(tmp_path / "d")).collect()
+    assert sorted(row["pos"] for row in unique) == [*range(1, 11)]
+    batches = [name for name in os.listdir(tmp_path / "d" / "rows") if name.startswith("batch_id=")]
+    assert 1 < len(batches) <= MOST_BATCHES
