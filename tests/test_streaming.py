@@ -146,3 +146,10 @@ def test_latest_replies_of_many_files_take_few_merges(spark, tmp_path):
     rows = jobs.stream_latest_replies(spark, str(tmp_path), str(tmp_path / "o")).collect()
     assert [(row.request_key, row.requested_at) for row in rows] == [("video", last)]
     assert max(int(name.removeprefix("version=")) for name in merges(tmp_path / "o" / "latest")) < MOST_BATCHES
+
+
+def test_titles_of_many_files_take_few_merges(spark, tmp_path):
+    last = reply_files(spark, tmp_path, 9)
+    rows = jobs.stream_title_upserts(spark, str(tmp_path), str(tmp_path / "o")).collect()
+    assert [tuple(row) for row in rows] == [("video", "Song 8", last)]
+    assert max(int(name.removeprefix("version=")) for name in merges(tmp_path / "o" / "titles")) < MOST_BATCHES
