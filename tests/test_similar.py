@@ -1,6 +1,7 @@
 """Similar songs against an exact search over all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trackprep.operators import neighbours
@@ -61,3 +62,11 @@ def test_few_songs(spark, out_dir, n):
     assert len(found) == n * (n - 1)
     if n > 1:
         check(found, features, 1.0)
+
+
+@pytest.mark.parametrize("others", [0, 1, 1000, 20_000, 10_000_000])
+def test_tasks_compute_a_bounded_number_of_cosines_at_once(others):
+    rows = pa.table({"id": range(10_000)})
+    parts = [*neighbours._slices(rows, others)]
+    assert pa.concat_tables(parts) == rows
+    assert all(part.num_rows == 1 or part.num_rows * others <= neighbours.AT_ONCE for part in parts)

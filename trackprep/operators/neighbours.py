@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: At most so many centres, fitted on so many vectors each.
@@ -25,6 +25,8 @@ SMALL = 1000
 PROBED = 200
 #: Vectors of a cell that go to one task.
 BLOCK = 20_000
+#: Cosines that a task computes at once.
+AT_ONCE = 1 << 20
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -35,6 +37,12 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _slices(rows: pa.RecordBatch | pa.Table, others: int) -> Iterator[pa.RecordBatch | pa.Table]:
+    """``rows`` in parts that have at most ``AT_ONCE`` cosines with so many ``others``."""
+    size = max(1, AT_ONCE // max(1, others))
+    return (rows.slice(at, size) for at in range(0, rows.num_rows, size))
+
+
 def _sample(points: DataFrame, rows: int, seed: int) -> pa.Table:
     return points.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(rows).toArrow()
 
@@ -66,9 +74,7 @@ def centres_needed(points: DataFrame, centres: np.ndarray, size: int, share: flo
     ids, queries = np.array(probed["id"].to_pylist(), object), _matrix(probed["vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in _slices(whole, max(len(queries), len(centres)))):
             rows = _matrix(batch["vector"])
             cosines = queries @ rows.T
             cosines[ids[:, None] == np.array(batch["id"].to_pylist(), object)[None, :]] = -2
@@ -102,10 +108,9 @@ def nearest(points: DataFrame, size: int, share: float = 0.98) -> DataFrame:
     needed = centres_needed(points, centres, size, share) if n_centres > 1 else 1
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                cells = (_matrix(batch["vector"]) @ centres.T).argmax(1)
-                yield pa.record_batch([batch["id"], batch["vector"], pa.array(cells)], ["id", "vector", "cell"])
+        for batch in (part for whole in batches for part in _slices(whole, n_centres)):
+            cells = (_matrix(batch["vector"]) @ centres.T).argmax(1)
+            yield pa.record_batch([batch["id"], batch["vector"], pa.array(cells)], ["id", "vector", "cell"])
 
     element = points.schema["vector"].dataType.simpleString()
     kind = points.schema["id"].dataType.simpleString()
@@ -113,12 +118,9 @@ def nearest(points: DataFrame, size: int, share: float = 0.98) -> DataFrame:
     held = np.zeros(n_centres, np.int64)
     for cell, count in filed.groupBy("cell").count().collect():  # a row per centre
         held[cell] = count
-    blocks = -(-held // BLOCK)
 
     def look_under(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in _slices(whole, n_centres)):
             order = np.argsort(-(_matrix(batch["vector"]) @ centres.T), axis=1)
             enough = (np.cumsum(held[order], axis=1) <= size).sum(1) + 1  # cells that hold size others
             taken = np.arange(n_centres)[None, :] < np.maximum(needed, enough)[:, None]
@@ -128,18 +130,29 @@ def nearest(points: DataFrame, size: int, share: float = 0.98) -> DataFrame:
             yield pa.record_batch(arrays, ["id", "vector", "cell"])
 
     queries = points.select("id", "vector").mapInArrow(look_under, f"id {kind}, vector {element}, cell long")
-    # Both sides of a large cell are cut into as many parts, and every part of one meets every part of the other.
-    parts = F.get(F.lit(blocks.tolist()), F.col("cell").cast("int"))
-    own, every = F.pmod(F.xxhash64("id"), parts), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    filed = filed.withColumn("held_part", own).withColumn("asking_part", every)
-    queries = queries.withColumn("asking_part", own).withColumn("held_part", every)
+    asking = np.zeros(n_centres, np.int64)
+    for cell, count in queries.groupBy("cell").count().collect():  # a row per centre
+        asking[cell] = count
+    # Both sides of a large cell are cut into parts, and every part of one meets every part of the other.
+    held_parts, asking_parts = (
+        F.get(F.lit((-(-counts // BLOCK)).tolist()), F.col("cell").cast("int")) for counts in (held, asking)
+    )
+
+    def one_of(parts: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), parts)
+
+    def each_of(parts: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+
+    filed = filed.filter(asking_parts > 0)
+    filed = filed.withColumn("held_part", one_of(held_parts)).withColumn("asking_part", each_of(asking_parts))
+    queries = queries.withColumn("asking_part", one_of(asking_parts)).withColumn("held_part", each_of(held_parts))
 
     def compare(held: pa.Table, asking: pa.Table) -> pa.Table:
         out = []
         if held.num_rows:
             rows, names = _matrix(held["vector"]), np.array(held["id"].to_pylist(), object)
-            for at in range(0, asking.num_rows, 500):
-                part = asking.slice(at, 500)
+            for part in _slices(asking, held.num_rows):
                 cosines = _matrix(part["vector"]) @ rows.T
                 who = np.array(part["id"].to_pylist(), object)
                 # Leave a vector out of its own neighbours; it occurs once at most.
