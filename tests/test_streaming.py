@@ -153,3 +153,13 @@ def test_titles_of_many_files_take_few_merges(spark, tmp_path):
     rows = jobs.stream_title_upserts(spark, str(tmp_path), str(tmp_path / "o")).collect()
     assert [tuple(row) for row in rows] == [("video", "Song 8", last)]
     assert max(int(name.removeprefix("version=")) for name in merges(tmp_path / "o" / "titles")) < MOST_BATCHES
+
+
+def test_a_merge_shuffles_rows_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "name STRING, at INT, value STRING", ["name"], buckets=3)
+    order = F.struct("at", "value")
+    table.merge(spark.createDataFrame([("a", 1, "x"), ("b", 5, "x")], table.schema), 0, order)
+    rows = spark.createDataFrame([("a", 2, "y"), ("b", 4, "late")], table.schema)
+    merged = table.merged(rows, [0, 1, 2], 1, order)
+    assert {tuple(row) for row in merged.select("name", "at", "value").collect()} == {("a", 2, "y"), ("b", 5, "x")}
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

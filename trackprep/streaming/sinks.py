@@ -86,16 +86,23 @@ class KeyedTable:
         """The buckets that the keys of ``rows`` fall in."""
         return [row[0] for row in rows.select(self.bucket()).distinct().collect()]
 
+    def merged(self, rows: DataFrame, buckets: list[int], batch_id: int, order: Column | None = None) -> DataFrame:
+        """These ``buckets`` as they were before the batch, with ``rows``, and the ``bucket`` of each row.
+
+        Rows are shuffled once, by bucket, which serves both the choice per key and the writing.
+        """
+        columns = self.spark.createDataFrame([], self.schema).columns
+        values = [column for column in columns if column not in self.keys]
+        both = self.read(buckets, before=batch_id).select(columns).unionByName(rows.select(columns))
+        both = both.withColumn("bucket", self.bucket()).repartition("bucket")
+        return latest_per_key(both, ["bucket", *self.keys], order, values) if values else both.distinct()
+
     def merge(self, rows: DataFrame, batch_id: int, order: Column | None = None) -> None:
-        """Add ``rows``; of those with one key the greatest by ``order`` stays."""
+        """Add ``rows``; of those with one key the greatest by ``order`` stays, a struct of all other columns."""
         touched = self.touched(rows)
         if not touched:
             return
-        columns = self.spark.createDataFrame([], self.schema).columns
-        both = self.read(touched, before=batch_id).select(columns).unionByName(rows.select(columns))
-        values = [column for column in columns if column not in self.keys]
-        merged = latest_per_key(both, self.keys, order, values) if values else both.distinct()
-        merged = merged.withColumns({"bucket": self.bucket(), "version": F.lit(batch_id)}).repartition("bucket")
+        merged = self.merged(rows, touched, batch_id, order).withColumn("version", F.lit(batch_id))
         writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("bucket", "version").parquet(self.path)
         for bucket in touched:
@@ -108,9 +115,9 @@ class KeyedTable:
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: Column, values: list[str]) -> DataFrame:
-    """The row with the largest ``order`` per key (a partial aggregation)."""
-    packed = F.struct(order.alias("_o"), *[F.col(v) for v in values])
-    return df.groupBy(*keys).agg(F.max(packed).alias("_l")).select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
+    """The row with the largest ``order`` per key (a partial aggregation); ``order`` is a struct that has all ``values``."""
+    latest = df.groupBy(*keys).agg(F.max(order).alias("_l"))
+    return latest.select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
 
 
 def run_available(stream_writer, checkpoint: str) -> None:
