@@ -87,3 +87,15 @@ def test_repeats_in_many_files_are_compared_in_few_batches(spark, folder, tmp_pa
     assert sorted(row["pos"] for row in unique) == [*range(1, 11)]
     batches = [name for name in os.listdir(tmp_path / "d" / "rows") if name.startswith("batch_id=")]
     assert 1 < len(batches) <= MOST_BATCHES
+
+
+def test_large_days_are_compared_in_shares(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_OF_A_SHARE", 5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [song(n, "A song") for n in range(60)]
+        unique = jobs.stream_dedupe_listing_entries(spark, folder(rows + rows[:9], rows), str(tmp_path / "d")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(row["pos"] for row in unique) == [*range(60)]
+    assert len([*(tmp_path / "d" / "rows" / "batch_id=0").glob("day=*/*.parquet")]) > 1

@@ -26,6 +26,8 @@ from trackprep.streaming.sinks import (
 ACCEPTED_SCHEMA = "video_id STRING, title_key STRING, source_rank BIGINT, pos BIGINT"
 #: Version of a keyed table from before the first batch.
 START = -1
+#: New listing rows of one day that a task compares with the stored ones, about.
+ROWS_OF_A_SHARE = 200_000
 
 
 def ingest_candidate_stream(
@@ -103,7 +105,7 @@ def stream_dedupe_listing_entries(
 
     Repeats are dropped however far apart they arrive: each micro-batch is compared with the rows
     stored by earlier ones.  Rows are stored by fetch day, and only the days that a batch has
-    are read.
+    are read.  Old and new rows are shuffled once, by day, large days in several shares.
     """
     out_dir = out_dir or run_dir(spark, "stream_dedupe_listing_entries")
     table, schema = f"{out_dir}/rows", SCHEMAS["listing_entries"]
@@ -113,11 +115,15 @@ def stream_dedupe_listing_entries(
     def write(batch: DataFrame, batch_id: int) -> None:
         day = F.coalesce(F.date_format("fetched_at", "yyyy-MM-dd"), F.lit("none"))
         rows = batch.select(*columns, day.alias("day"))
-        days = [r[0] for r in rows.select("day").distinct().collect()]
+        days = {row["day"]: row["count"] for row in rows.groupBy("day").count().collect()}
         held = read_batches(batch.sparkSession, table, f"{schema}, day STRING", before=batch_id)
-        held = held.filter(F.col("day").isin(days)).select(*columns, "day")
-        new = rows.subtract(held)  # also drops repeats within the batch
-        new.repartition("day").write.mode("overwrite").partitionBy("day").parquet(batch_path(table, batch_id))
+        held = held.filter(F.col("day").isin(list(days))).select(*columns, "day")
+        both = rows.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)))
+        shares = 1 + max(days.values(), default=0) // ROWS_OF_A_SHARE
+        place = ["day", "share"]
+        both = both.withColumn("share", F.pmod(F.xxhash64("source_rank", "pos"), F.lit(shares))).repartition(*place)
+        new = both.groupBy(*place, *columns).agg(F.max("held").alias("held")).filter("not held").drop("share", "held")
+        new.write.mode("overwrite").partitionBy("day").parquet(batch_path(table, batch_id))
 
     run_available(stream.writeStream.foreachBatch(write), f"{out_dir}/checkpoint")
     return read_batches(spark, table, schema).select(*columns)
