@@ -25,3 +25,13 @@ def test_repeats_are_found_in_turns_with_a_share_each(spark, out_dir):
     assert all((rows[n]["n_removed"] >= 300) == (n >= 20) for n in rows)
     found = [spark.read.parquet(f"{out_dir}/repeats-{turn}").count() for turn in range(repeated_text.TURNS)]
     assert len(found) > 1 and max(found) < 0.8 * sum(found)
+
+
+def test_texts_that_share_many_shingles_meet_once(spark):
+    texts = [(n, 40, [*range(30), 100 + n], [0] * 16) for n in range(6)]
+    described = spark.createDataFrame(texts, "id long, n int, first array<long>, bitmap array<long>")
+    rows = described.selectExpr("id", "n", "posexplode(first) as (at, key)", "id % 3 as group")
+    met = [(row["one"]["id"], row["other"]["id"]) for row in near_copies._first_meetings(rows, described).collect()]
+    assert sorted(met) == sorted((a, b) for a in range(6) for b in range(6) if a % 3 < b % 3)
+    far = described.selectExpr("id", "n", "first", "transform(bitmap, (x, at) -> if(id % 3 = 0 and at < 2, -1L, 0L)) as bitmap")
+    assert {row["one"]["id"] % 3 for row in near_copies._first_meetings(rows, far).collect()} == {1}
