@@ -1,10 +1,13 @@
 """Labels, vectors, the least-squares fit and its metrics."""
 
+import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from trackprep.plans import affect as A
+from trackprep.sources.tables import SCHEMAS
 
 
 def test_metric_examples(spark):
@@ -72,3 +75,23 @@ def test_training_coverage_is_a_funnel(spark, sf001):
     assert rows["catalog"] == songs
     dataset = {r.video_id for r in A.affect_dataset(A._snapshot(spark, sf001), A._vectors(spark, sf001)).collect()}
     assert rows["dataset"] <= len(dataset)
+
+
+def test_fused_vectors_of_odd_rows(spark):
+    def row(video, encoder, hour, vector):
+        return (video, encoder, datetime.datetime(2026, 1, 5, hour), vector)
+
+    one, two, short, gap = [1.0] * 32, [2.0] * 32, [1.0] * 31, [None] + [1.0] * 31
+    rows = [
+        row("re-encoded", "audio", 2, two), row("re-encoded", "audio", 1, one), row("re-encoded", "text", 1, one),
+        row("stored twice", "audio", 1, one), row("stored twice", "audio", 1, one), row("stored twice", "text", 1, two),
+        row("latest is short", "audio", 1, one), row("latest is short", "audio", 2, short), row("latest is short", "text", 1, one),
+        row("latest is null", "audio", 1, one), row("latest is null", "text", 1, one), row("latest is null", "text", 2, None),
+        row("null inside", "audio", 1, gap), row("null inside", "text", 1, one),
+        row("no text", "audio", 1, one), row("no text", "other", 1, one), row("no text", None, 1, one),
+        row(None, "audio", 1, one), row(None, "text", 1, one),
+        row("", "audio", 1, one), row("", "text", 1, one),
+    ]
+    fused = A.fused_vectors(spark.createDataFrame(rows, SCHEMAS["song_vectors"])).collect()
+    assert sorted(map(tuple, fused)) == [("", one + one), ("re-encoded", two + one), ("stored twice", one + two)]
+    assert A.fused_vectors(spark.createDataFrame([], SCHEMAS["song_vectors"])).isEmpty()

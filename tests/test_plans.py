@@ -44,3 +44,18 @@ def test_catalog_ranking_windows_only_over_partition_counts(spark, sf001):
     assert "row_number()" not in plan
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("sum(_n" in line for line in windows)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plans as for tables too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_affect_dataset_shuffles_labels_and_vectors_once(spark, sf001, no_broadcasts):
+    data = affect.affect_dataset(affect._snapshot(spark, sf001), affect._vectors(spark, sf001))
+    assert plan_text(data).count("Exchange ") == 3  # labels, audio and text

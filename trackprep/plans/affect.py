@@ -43,8 +43,16 @@ def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "song_vectors")
 
 
-def latest_vectors(vectors: DataFrame) -> DataFrame:
-    return last_per(vectors.select("video_id", "encoder", "made_at", "vector"), ["video_id", "encoder"], "made_at")
+def latest_vectors(vectors: DataFrame, encoder: str | None = None) -> DataFrame:
+    """The latest vector per video and encoder, or per video of one ``encoder``.
+
+    One encoder is grouped by video alone, so its rows are already where a join by ``video_id`` needs them.
+    """
+    rows = vectors.select("video_id", "encoder", "made_at", "vector")
+    if encoder is None:
+        return last_per(rows, ["video_id", "encoder"], "made_at")
+    latest = last_per(rows.filter(F.col("encoder") == encoder).drop("encoder"), ["video_id"], "made_at")
+    return latest.select("video_id", F.lit(encoder).alias("encoder"), "made_at", "vector")
 
 
 def latest_song_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,9 +62,8 @@ def latest_song_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fused_vectors(vectors: DataFrame) -> DataFrame:
     """Per video whose latest audio and text vectors are both complete: audio then text."""
-    latest = latest_vectors(vectors).filter(full_vector())
-    audio = latest.filter(F.col("encoder") == "audio").select("video_id", F.col("vector").alias("a"))
-    text = latest.filter(F.col("encoder") == "text").select("video_id", F.col("vector").alias("t"))
+    audio = latest_vectors(vectors, "audio").filter(full_vector()).select("video_id", F.col("vector").alias("a"))
+    text = latest_vectors(vectors, "text").filter(full_vector()).select("video_id", F.col("vector").alias("t"))
     return audio.join(text, "video_id").select("video_id", F.concat("a", "t").alias("features"))
 
 
