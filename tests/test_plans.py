@@ -59,3 +59,9 @@ def no_broadcasts(spark):
 def test_affect_dataset_shuffles_labels_and_vectors_once(spark, sf001, no_broadcasts):
     data = affect.affect_dataset(affect._snapshot(spark, sf001), affect._vectors(spark, sf001))
     assert plan_text(data).count("Exchange ") == 3  # labels, audio and text
+
+
+def test_source_yield_drops_copies_once_and_without_titles(spark, sf001):
+    plan = plan_text(listings.source_yield_report(spark, sf001)).splitlines()
+    dedupes = [line for line in plan if "partial_first(" in line]
+    assert len(dedupes) == 1 and "title" not in dedupes[0]

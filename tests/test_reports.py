@@ -95,3 +95,24 @@ def test_funnel_counts_match_the_jobs(spark, sf001, tmp_path):
     assert got["links_kept"] == discovery.build_link_list(spark, sf001, out_dir=str(tmp_path / "l")).count()
     assert got["audio_kept"] == media.select_music_audio(spark, sf001, out_dir=str(tmp_path / "a")).count()
     assert set(got) == {"links_kept", "known_ids", "known_keys", "links_added", "audio_scanned", "audio_kept", "rows_exported"}
+
+
+def test_source_yield_of_odd_rows(spark, tmp_path):
+    def row(rank, pos, video, title, duration=200.0, views=50_000):
+        return (rank, "channel", f"source {rank}", pos, T0, video, title, duration, views, None)
+
+    rows = [
+        row(1, 0, "a", "First song"), row(1, 0, "a", "First song"),  # a stored copy
+        row(1, 1, "a", "First song (official)"), row(1, 2, "", "Second song"), row(1, 3, None, "Third song"),
+        row(1, 4, "b", None), row(1, 5, "c", ""), row(1, 6, "d", "Fourth song", views=None), row(1, 7, "e", "[official]"),
+        row(2, 0, "f", "Second song"), row(2, 1, "a", "First song"), row(2, 2, "g", "Fourth song", duration=None),
+        row(3, 0, None, None), row(3, 1, "", ""), row(3, 1, "", ""),
+    ]
+    report = listings.source_yield_report(spark, write_tables(spark, str(tmp_path), {"listing_entries": rows}))
+    assert sorted(map(tuple, report.collect())) == [
+        (1, "channel", "source 1", 8, 5, 3, 1, 5),
+        (2, "channel", "source 2", 3, 3, 2, 1, 3),
+        (3, "channel", "source 3", 2, 0, 0, 0, 0),
+    ]
+    empty = write_tables(spark, str(tmp_path / "empty"), {"listing_entries": []})
+    assert listings.source_yield_report(spark, empty).isEmpty()
